@@ -95,6 +95,14 @@ def unit_vector(a) -> Column:
     return F.when(n > 0, F.transform(col(a), lambda x: x / n))
 
 
+def with_unit(df, vec: str, out: str):
+    """Add ``out`` = ``vec`` / |vec| (norm computed once per row); null for a null
+    or all-zero vector."""
+    df = df.withColumn("_norm", norm(vec))
+    return df.withColumn(out, F.when(F.col("_norm") > 0, F.transform(
+        F.col(vec), lambda x: x / F.col("_norm")))).drop("_norm")
+
+
 def cosine(a, b) -> Column:
     """dot / (|a| |b|); null when either vector is null or has zero length."""
     return F.try_divide(dot(a, b), norm(a) * norm(b))

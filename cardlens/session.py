@@ -30,6 +30,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
@@ -61,3 +62,32 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set = set()
+
+
+def ensure_workers_import(spark: SparkSession) -> None:
+    """Make ``cardlens`` importable by Python workers of a local session.
+
+    Jobs that run NumPy inside tasks pickle functions of this package by
+    reference. On a cluster the package is installed on the executors; in local
+    mode the driver's source folder may not be on the workers' path, so the
+    package is zipped once per session and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="cardlens-pkg-")
+    archive = os.path.join(folder, "cardlens.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
