@@ -58,9 +58,9 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     root = checkpoint_root(spark)
     path = f"{root}/cardlens/{job}/{uuid.uuid4().hex}"
     if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
+        path = path[len("file:"):]
+        while path.startswith("//"):
+            path = path[1:]
     return path
 
 

@@ -1,0 +1,18 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return, kept beside
+the library as ``<query>.sql``; tests compare the Spark jobs with it. Every
+file reads the input tables as views named after them (``card_txns``, ...)."""
+
+from __future__ import annotations
+
+import os
+
+_DIR = os.path.dirname(os.path.abspath(__file__))
+
+
+def library_sql() -> dict[str, str]:
+    out = {}
+    for name in sorted(os.listdir(_DIR)):
+        if name.endswith(".sql"):
+            with open(os.path.join(_DIR, name), encoding="utf-8") as f:
+                out[name[:-4]] = f.read()
+    return out
