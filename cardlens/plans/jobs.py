@@ -32,8 +32,10 @@ def _features(spark: SparkSession, tables_dir: str, entity_type: str) -> DataFra
 
 
 def _all_features(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The four entity tables, cached: they are one row per entity and are read
+    several times by the jobs that use all four."""
     tx = transactions(spark, tables_dir).persist()
-    return {et: feat.entity_features(tx, et) for et in feat.ENTITIES}
+    return {et: feat.entity_features(tx, et).persist() for et in feat.ENTITIES}
 
 
 # --- Entity features and summaries ------------------------------------------
