@@ -34,7 +34,7 @@ def scaled_features(features: DataFrame, entity_type: str) -> tuple[DataFrame, S
 
 
 def fit_segments(features: DataFrame, entity_type: str, k: int | None = None, seed: int = 42,
-                 restarts: int = 10) -> dict:
+                 restarts: int = 20) -> dict:
     """Scale, cluster and project one entity table."""
     arr, scaler = scaled_features(features, entity_type)
     arr = arr.persist()
@@ -49,7 +49,7 @@ def fit_segments(features: DataFrame, entity_type: str, k: int | None = None, se
 
 
 def kmeans_segments(feature_tables: dict[str, DataFrame], seed: int = 42,
-                    restarts: int = 10) -> dict[str, DataFrame]:
+                    restarts: int = 20) -> dict[str, DataFrame]:
     """(entity_id, cluster) per entity type; the four fits run concurrently."""
     with ThreadPoolExecutor(max_workers=4) as pool:
         futures = {et: pool.submit(fit_segments, df, et, None, seed, restarts)
@@ -57,7 +57,7 @@ def kmeans_segments(feature_tables: dict[str, DataFrame], seed: int = 42,
         return {et: f.result()["clusters"] for et, f in futures.items()}
 
 
-def segment_and_label(txns: DataFrame, seed: int = 42, restarts: int = 10) -> dict:
+def segment_and_label(txns: DataFrame, seed: int = 42, restarts: int = 20) -> dict:
     """Whole run. Returns feature tables, clusters, projections, segment names and
     the labelled transactions."""
     txns = txns.persist()
