@@ -1,6 +1,7 @@
 """Customer features kept current as transactions stream in.
 
-Each micro-batch ingests its new unique transactions (as the feed stream does),
+Each micro-batch ingests its new unique messages (as the feed stream does; the
+ones quarantined for a missing merchant, issuer or acquirer still count here),
 aggregates them per customer into mergeable partial sums -- counts, sums, and a
 24-slot hour histogram -- and merges those into the state table: customers the
 batch touches get old + new partials, the others are copied unchanged. The
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from cardlens import schemas
 from cardlens.functions.columns import hour_of
 from cardlens.sources import files
-from cardlens.streaming.ingest import ingest_batch
+from cardlens.streaming.ingest import first_seen_messages, ingest_batch
 
 PARTIAL_COLUMNS = ["n", "amt_sum", "amt_cnt", "declined", "fraud_sum", "fraud_cnt"] + \
     [f"h{i}" for i in range(24)]
@@ -78,7 +79,12 @@ def stream_customer_features(spark: SparkSession, landing_dir: str, table_path:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = ingest_batch(spark, batch, batch_id, table_path, quarantine_path)
+        # Features count every message once, also those the table quarantines
+        # for a missing merchant, issuer or acquirer; found before this batch
+        # writes, and materialized because the lookup reads those tables.
+        new = first_seen_messages(spark, batch, table_path, quarantine_path,
+                                  batch_id).checkpoint(eager=True)
+        ingest_batch(spark, batch, batch_id, table_path, quarantine_path)
         prev = f"{state_root.rstrip('/')}/v={batch_id:012d}"
         old = spark.read.parquet(prev) if batch_id > 0 and _exists(spark, prev) else None
         if old is None and batch_id > 0:
