@@ -17,9 +17,11 @@ from cardlens.operators.quantiles import features_long
 
 
 def _mean_exact(c: str):
-    """Mean of a column that is exactly the common value when all values agree,
-    so a constant feature never compares above its own quantile."""
-    return F.when(F.min(c) == F.max(c), F.min(c)).otherwise(F.avg(c))
+    """Mean rounded once from an exact decimal sum, so that strict comparisons
+    with member values are not flipped by summation order: a value equal to the
+    mean never counts as below it, and a constant feature's mean is the constant."""
+    exact = F.avg(F.col(c).cast("double").cast("decimal(38,18)")).cast("double")
+    return F.when(F.min(c) == F.max(c), F.min(c).cast("double")).otherwise(exact)
 
 
 def labelled_features(features: DataFrame, clusters: DataFrame, entity_type: str) -> DataFrame:

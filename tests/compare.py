@@ -22,10 +22,12 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        if math.isnan(v):
+            return None
+        return int(v) if v.is_integer() and abs(v) < 2 ** 53 else v
     if hasattr(v, "item"):
         return _norm(v.item())
     if isinstance(v, pd.Timestamp):
