@@ -55,38 +55,48 @@ def _decode_string(token: Column) -> Column:
     return F.element_at(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 1)
 
 
-def parse_relaxed_object(block) -> Column:
-    """map<string,string> of a relaxed JSON object, or null when it does not parse.
+def _barrier(df: DataFrame, keep: list[str], cols: dict) -> DataFrame:
+    """Project ``cols`` once: a one-element generator keeps the optimizer from
+    inlining these (costly) expressions into every later use."""
+    packed = F.explode(F.array(F.struct(*[c.alias(n) for n, c in cols.items()])))
+    return df.select(*keep, packed.alias("_p")).select(*keep, "_p.*")
 
-    Strings lose their quotes, numbers keep their text, true/false become text,
-    null stays null; a repeated key keeps its last value.
+
+def parse_relaxed_objects(df: DataFrame, block: str, keep: list[str]) -> DataFrame:
+    """Add ``attrs`` map<string,string>: the relaxed JSON object in ``block``, or
+    null when it does not parse.
+
+    Strings lose their quotes (escapes resolved), numbers keep their text,
+    true/false become text, null stays null; a repeated key keeps its last value.
     """
-    b = F.regexp_replace(col(block), r",(\s*)\}", "$1}")
-    ok = b.rlike(OBJECT_PATTERN)
-    qkeys = F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 1)
-    bkeys = F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 2)
-    vals = F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 3)
-    keys = F.zip_with(qkeys, bkeys, lambda q, k: F.when(k != "", k).otherwise(_decode_string(
+    b = F.regexp_replace(F.col(block), r",(\s*)\}", "$1}")
+    tokens = _barrier(df, keep, {
+        "_ok": F.coalesce(b.rlike(OBJECT_PATTERN), F.lit(False)),
+        "_qk": F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 1),
+        "_bk": F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 2),
+        "_v": F.regexp_extract_all(b, F.lit(PAIR_PATTERN), 3),
+    })
+    keys = F.zip_with("_qk", "_bk", lambda q, k: F.when(k != "", k).otherwise(_decode_string(
         F.concat(F.lit('"'), q, F.lit('"')))))
-    texts = F.transform(vals, lambda v: F.when(v == "null", F.lit(None).cast("string"))
+    texts = F.transform("_v", lambda v: F.when(v == "null", F.lit(None).cast("string"))
                         .when(v.startswith('"'), _decode_string(v))
                         .otherwise(v))
-    entries = F.arrays_zip(keys.alias("k"), texts.alias("v"))
-    # Keep the last occurrence of every key.
-    last = F.filter(entries, lambda e, i: ~F.exists(
-        F.slice(entries, i + 2, F.greatest(F.size(entries), F.lit(1))),
-        lambda o: o["k"] == e["k"]))
-    as_map = F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"], e["v"])))
-    return F.when(ok, as_map)
+    pairs = _barrier(tokens, keep + ["_ok"], {"_k": keys, "_t": texts})
+    empty = F.create_map().cast("map<string,string>")
+    # Fold left to right; a later occurrence of a key replaces the earlier one.
+    as_map = F.aggregate(
+        F.arrays_zip(F.col("_k").alias("k"), F.col("_t").alias("v")), empty,
+        lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["k"]),
+                                    F.create_map(e["k"], e["v"])))
+    return _barrier(pairs, keep, {"attrs": F.when(F.col("_ok"), as_map)})
 
 
 def repair_json_records(blocks: DataFrame) -> DataFrame:
     """(response_id, status, attrs) from the output of ``extract_json_block``."""
-    attrs = parse_relaxed_object("block")
-    return (blocks.select("response_id", F.when(F.col("block").isNotNull(), attrs).alias("attrs"))
-            .select("response_id",
-                    F.when(F.col("attrs").isNotNull(), F.lit("ok")).otherwise(F.lit("failed"))
-                    .alias("status"), "attrs"))
+    parsed = parse_relaxed_objects(blocks, "block", ["response_id"])
+    return parsed.select("response_id",
+                         F.when(F.col("attrs").isNotNull(), F.lit("ok")).otherwise(F.lit("failed"))
+                         .alias("status"), "attrs")
 
 
 def merchant_attributes(records: DataFrame, responses: DataFrame) -> DataFrame:
