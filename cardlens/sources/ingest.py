@@ -49,10 +49,22 @@ def with_partitions(df: DataFrame, load_id: int) -> DataFrame:
             .withColumn("ingest_batch", F.lit(int(load_id))))
 
 
-def write_loads(df: DataFrame, path: str, load_id: int) -> None:
-    """Write one load, replacing only that load's partitions."""
-    (with_partitions(df, load_id).repartition("txn_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITIONS).parquet(path))
+# Write tasks per transaction date (each takes a hash slice of the day's ids),
+# and the most rows one output file holds.
+TASKS_PER_DATE = 16
+MAX_RECORDS_PER_FILE = 5_000_000
+
+
+def write_loads(df: DataFrame, path: str, load_id: int,
+                tasks_per_date: int = TASKS_PER_DATE) -> None:
+    """Write one load, replacing only that load's partitions. A day is spread
+    over ``tasks_per_date`` writers by a hash of the id, so no single task
+    writes a whole day however large the feed."""
+    slice_ = F.pmod(F.xxhash64("network_transaction_id"), F.lit(tasks_per_date))
+    (with_partitions(df, load_id).repartition("txn_date", slice_).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy(*PARTITIONS).parquet(path))
 
 
 def ingest_feed(spark: SparkSession, feed_path: str, table_path: str,
