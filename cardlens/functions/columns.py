@@ -119,3 +119,19 @@ def shortest_decimal(x) -> Column:
         F.when(out.endswith("."), F.concat(out, F.lit("0")))
         .when(out.contains("."), out)
         .otherwise(F.concat(out, F.lit(".0"))))
+
+
+# Largest entity table (rows) joined onto a fact table by broadcasting it.
+BROADCAST_ROWS = 1_000_000
+
+
+def sized_join(fact, dim, on, how: str = "left", max_rows: int = BROADCAST_ROWS):
+    """Join a one-row-per-key table onto a fact table, broadcasting it when its
+    measured row count is at most ``max_rows`` (the fact table is then not
+    shuffled at all); otherwise a shuffle join, where adaptive execution splits
+    the partitions of hot keys."""
+    from pyspark.sql import functions as F
+
+    if dim.count() <= max_rows:
+        return fact.join(F.broadcast(dim), on, how)
+    return fact.join(dim, on, how)

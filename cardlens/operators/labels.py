@@ -4,9 +4,10 @@
 transactions with left joins, so no transaction is lost or doubled: names are
 first joined onto the entity -> cluster table by cluster id (unique per
 cluster), which keeps the label table one row per entity even when two
-clusters share a name. Small label tables (issuers, acquirers) are broadcast
-by the planner; large ones (customers, merchants) are shuffle-joined, and
-adaptive execution splits the partition of a hot merchant.
+clusters share a name. Label tables are broadcast when their measured size is
+under a bound (typically issuers, acquirers and merchants), so the fact table
+is shuffled at most for the large ones, where adaptive execution splits the
+partition of a hot key.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardlens.functions.columns import sized_join
+
 ENTITY_KEYS = {"customer": "customer_id", "merchant": "merchant_id",
                "issuer": "issuer_id", "acquirer": "acquirer_id"}
 
@@ -30,7 +33,7 @@ def entity_labels(clusters: DataFrame, names: DataFrame, entity_type: str) -> Da
                       F.col("name").alias(f"{entity_type}_cluster_name"))
     return (clusters.select(F.col("entity_id").alias(key),
                             F.col("cluster").cast("int").alias(f"{entity_type}_cluster"))
-            .join(nm, F.col(f"{entity_type}_cluster") == F.col("_cid"), "left")
+            .join(F.broadcast(nm), F.col(f"{entity_type}_cluster") == F.col("_cid"), "left")
             .drop("_cid"))
 
 
@@ -40,9 +43,9 @@ def label_transactions(txns: DataFrame, labels: dict[str, DataFrame]) -> DataFra
     ``labels`` maps entity type -> output of ``entity_labels``.
     """
     out = txns
-    for et in ("customer", "merchant", "issuer", "acquirer"):
-        key = ENTITY_KEYS[et]
-        out = out.join(labels[et], key, "left")
+    # Small label tables first: they are broadcast and cost no shuffle.
+    for et in ("acquirer", "issuer", "merchant", "customer"):
+        out = sized_join(out, labels[et], ENTITY_KEYS[et], "left")
     return out.select(*txns.columns, *LABEL_COLUMNS)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.functions.columns import cross_border, network_fee
+from cardlens.functions.columns import cross_border, network_fee, sized_join
 
 DEFAULT_FRAUD = 20.0
 DEFAULT_AMOUNT = 50.0
@@ -39,19 +39,23 @@ def enrich_transactions(txns: DataFrame, features: dict[str, DataFrame],
         "issuer_id", F.lit(True).alias("issuer_present"),
         F.col("avg_fraud_score").alias("issuer_avg_fraud_score"),
         F.col("approval_rate").alias("issuer_approval_rate"))
-    out = txns.join(c, "customer_id", "left").join(m, "merchant_id", "left") \
-        .join(i, "issuer_id", "left")
+    dims = {"customer": c, "merchant": m, "issuer": i}
     if "acquirer" in features:
-        a = features["acquirer"].select("acquirer_id", F.lit(True).alias("acquirer_present"))
-        out = out.join(a, "acquirer_id", "left")
-    if clusters:
-        for et, key in (("customer", "customer_id"), ("merchant", "merchant_id"),
-                        ("issuer", "issuer_id"), ("acquirer", "acquirer_id")):
-            if et in clusters:
-                cl = clusters[et].select(F.col("entity_id").alias(key),
-                                         F.col("cluster").cast("int").alias(f"{et}_cluster"))
-                out = out.join(cl, key, "left")
-    return out
+        dims["acquirer"] = features["acquirer"].select(
+            "acquirer_id", F.lit(True).alias("acquirer_present"))
+    keys = {"customer": "customer_id", "merchant": "merchant_id", "issuer": "issuer_id",
+            "acquirer": "acquirer_id"}
+    for et in ("acquirer", "issuer", "merchant", "customer"):
+        if et not in dims:
+            continue
+        dim = dims[et]
+        if clusters and et in clusters:
+            cl = clusters[et].select(F.col("entity_id").alias(keys[et]),
+                                     F.col("cluster").cast("int").alias(f"{et}_cluster"))
+            dim = dim.join(cl, keys[et], "left")
+        # Entity tables under a measured size are broadcast; larger ones shuffle.
+        txns = sized_join(txns, dim, keys[et], "left")
+    return txns
 
 
 def _present(c: str):

@@ -132,9 +132,8 @@ def row_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Risk scoring ----------------------------------------------------------------
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tx = transactions(spark, tables_dir).persist()
-    tables = {et: feat.entity_features(tx, et) for et in feat.ENTITIES}
-    return sc.enrich_transactions(tx, tables)
+    tables = _all_features(spark, tables_dir)
+    return sc.enrich_transactions(transactions(spark, tables_dir).persist(), tables)
 
 
 def impute_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
