@@ -49,17 +49,22 @@ def with_partitions(df: DataFrame, load_id: int) -> DataFrame:
             .withColumn("ingest_batch", F.lit(int(load_id))))
 
 
-# Write tasks per transaction date (each takes a hash slice of the day's ids),
-# and the most rows one output file holds.
-TASKS_PER_DATE = 16
+# Rows one writer task takes (a day is split into hash slices of about this
+# size), and the most rows one output file holds.
+ROWS_PER_WRITER = 2_000_000
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
 def write_loads(df: DataFrame, path: str, load_id: int,
-                tasks_per_date: int = TASKS_PER_DATE) -> None:
+                tasks_per_date: int | None = None) -> None:
     """Write one load, replacing only that load's partitions. A day is spread
-    over ``tasks_per_date`` writers by a hash of the id, so no single task
-    writes a whole day however large the feed."""
+    over several writers by a hash of the id (sized from the measured rows per
+    day), so no single task writes a whole day however large the feed."""
+    if tasks_per_date is None:
+        stats = df.agg(F.count(F.lit(1)).alias("n"),
+                       F.count_distinct(F.to_date("transaction_timestamp")).alias("d")).first()
+        per_day = (stats["n"] or 0) / max(1, stats["d"] or 1)
+        tasks_per_date = max(1, int(-(-per_day // ROWS_PER_WRITER)))
     slice_ = F.pmod(F.xxhash64("network_transaction_id"), F.lit(tasks_per_date))
     (with_partitions(df, load_id).repartition("txn_date", slice_).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
