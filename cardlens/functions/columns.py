@@ -89,20 +89,6 @@ def norm(a) -> Column:
                               lambda acc, v: acc + v))
 
 
-def unit_vector(a) -> Column:
-    """The vector divided by its length; null for a null or all-zero vector."""
-    n = norm(a)
-    return F.when(n > 0, F.transform(col(a), lambda x: x / n))
-
-
-def with_unit(df, vec: str, out: str):
-    """Add ``out`` = ``vec`` / |vec| (norm computed once per row); null for a null
-    or all-zero vector."""
-    df = df.withColumn("_norm", norm(vec))
-    return df.withColumn(out, F.when(F.col("_norm") > 0, F.transform(
-        F.col(vec), lambda x: x / F.col("_norm")))).drop("_norm")
-
-
 def cosine(a, b) -> Column:
     """dot / (|a| |b|); null when either vector is null or has zero length."""
     return F.try_divide(dot(a, b), norm(a) * norm(b))
@@ -130,7 +116,6 @@ def sized_join(fact, dim, on, how: str = "left", max_rows: int = BROADCAST_ROWS)
     measured row count is at most ``max_rows`` (the fact table is then not
     shuffled at all); otherwise a shuffle join, where adaptive execution splits
     the partitions of hot keys."""
-    from pyspark.sql import functions as F
 
     if dim.count() <= max_rows:
         return fact.join(F.broadcast(dim), on, how)
