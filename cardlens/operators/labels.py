@@ -78,8 +78,15 @@ def persona_map(counts: DataFrame, strategy: str = "dominant", seed: int = 42) -
 
     ``dominant``: the persona with the most transactions, ties to the persona
     that sorts first. ``random``: a seeded hash pick, the same under any
-    partitioning.
+    partitioning. ``percentile``: a persona whose count equals the name's
+    truncated 10th-percentile count (first by code point); names without such a
+    persona keep their dominant one, so every name is mapped.
     """
+    if strategy == "percentile":
+        at = (persona_at_percentile(counts, persona_count_percentile(counts))
+              .groupBy("merchant_name").agg(F.min("persona").alias("persona")))
+        rest = persona_map(counts).join(at.select("merchant_name"), "merchant_name", "left_anti")
+        return at.unionByName(rest)
     if strategy == "random":
         order = [F.xxhash64(F.lit(seed), "merchant_name", "persona"), F.col("persona")]
     else:

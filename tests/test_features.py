@@ -98,3 +98,18 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema" in plan
     read = plan.split("ReadSchema: struct<", 1)[1].split(">", 1)[0]
     assert "cardholder_email" not in read and "ip_address" not in read
+
+
+def test_persona_map_strategies(spark):
+    from cardlens.operators import labels as lab
+    # Made-up (name, persona, n) counts.
+    counts = spark.createDataFrame(
+        [("A", "P1", 5), ("A", "P2", 9), ("B", "P1", 3), ("C", "P2", 4), ("C", "P3", 4),
+         ("D", "P1", 1), ("D", "P2", 2), ("D", "P3", 10)], "merchant_name string, persona string, n long")
+    dom = dict(tuple(r) for r in lab.persona_map(counts).collect())
+    assert dom == {"A": "P2", "B": "P1", "C": "P2", "D": "P3"}
+    pct = dict(tuple(r) for r in lab.persona_map(counts, "percentile").collect())
+    assert pct["A"] == "P1" and pct["B"] == "P1" and pct["C"] == "P2" and pct["D"] == "P1"
+    rnd1 = dict(tuple(r) for r in lab.persona_map(counts, "random", seed=3).collect())
+    rnd2 = dict(tuple(r) for r in lab.persona_map(counts.repartition(3), "random", seed=3).collect())
+    assert rnd1 == rnd2 and set(rnd1) == set(dom)
