@@ -93,6 +93,7 @@ def test_first_arrival_wins(spark):
 
 def test_scan_reads_only_needed_columns(spark, sf001):
     from cardlens.sources.tables import transactions
+    spark.catalog.clearCache()  # plan the scan itself, not a cached copy
     plan = feat.dataset_summary(transactions(spark, sf001))._jdf.queryExecution() \
         .executedPlan().toString()
     assert "ReadSchema" in plan
