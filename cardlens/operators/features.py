@@ -2,8 +2,8 @@
 
 Each table is one ``groupBy(entity).agg(...)`` over the deduplicated
 transactions, followed by a projection for the ratios. Every aggregate is
-algebraic (count, sum, avg, stddev, count_if) or a bounded sketch (``mode`` keeps
-one counter per distinct hour), so Spark combines partial results map-side
+algebraic (count, sum, avg, stddev, count_if), and the modal hour is a separate
+two-level count with a fixed-width encoding, so Spark combines partial results map-side
 before the shuffle; a merchant that carries a third of the feed therefore
 ships one partial row per task, not its raw rows. Distinct counts are planned
 by Spark as a two-level aggregation on (entity, value), which also spreads a
@@ -81,9 +81,22 @@ def _keyed(txns: DataFrame, key: str) -> DataFrame:
     return txns.filter(F.col(key).isNotNull())
 
 
+def modal_value(txns: DataFrame, key: str, value, name: str, span: int = 100) -> DataFrame:
+    """Most frequent ``value`` (an integer in [0, span)) per ``key``, smallest on
+    ties: counts per (key, value) first, then the max of count * span +
+    (span - 1 - value). Both steps are fixed-width hash aggregations that combine
+    map-side, so a hot key costs no more than a small one."""
+    pairs = (txns.select(key, value.alias("_v")).filter(F.col("_v").isNotNull())
+             .groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_n")))
+    best = pairs.groupBy(key).agg(F.max(F.col("_n") * span + (span - 1 - F.col("_v"))).alias("_b"))
+    return best.select(key, (span - 1 - F.pmod(F.col("_b"), F.lit(span))).cast("int").alias(name))
+
+
 def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Twenty-one spending features per customer."""
-    agg = _keyed(txns, "customer_id").groupBy("customer_id").agg(
+    keyed = _keyed(txns, "customer_id")
+    peak = modal_value(keyed, "customer_id", hour_of("transaction_timestamp"), "peak_hour")
+    agg = keyed.groupBy("customer_id").agg(
         F.avg(AMT).alias("avg_transaction_amount"),
         F.stddev_samp(AMT).alias("transaction_amount_std"),
         F.sum(AMT).alias("total_spend"),
@@ -92,7 +105,6 @@ def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         F.count_distinct("merchant_category_code").alias("unique_mcc_count"),
         share(_online()).alias("online_transaction_ratio"),
         F.avg("cross_border_indicator").alias("international_ratio"),
-        F.mode(hour_of("transaction_timestamp"), True).alias("peak_hour"),
         F.avg(is_weekend("transaction_timestamp")).alias("weekend_ratio"),
         F.avg("fraud_score").alias("avg_fraud_score"),
         F.avg("velocity_24h").alias("avg_velocity_24h"),
@@ -101,7 +113,7 @@ def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         F.avg("spending_limit_daily").alias("avg_spending_limit"),
         F.sum("chargeback").cast("long").alias("chargeback_count"),
     )
-    out = (agg
+    out = (agg.join(peak, "customer_id", "left")
            .withColumn("transaction_frequency", F.col("transaction_count") / float(window_days))
            .withColumn("merchant_diversity", ratio("unique_merchants", "transaction_count"))
            .withColumn("spend_per_merchant", ratio("total_spend", "unique_merchants"))

@@ -32,10 +32,16 @@ def _features(spark: SparkSession, tables_dir: str, entity_type: str) -> DataFra
 
 
 def _all_features(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four entity tables, cached: they are one row per entity and are read
-    several times by the jobs that use all four."""
+    """The four entity tables, cached and computed concurrently (four Spark jobs
+    sharing the cluster): they are one row per entity and are read several times
+    by the jobs that use all four."""
+    from concurrent.futures import ThreadPoolExecutor
+
     tx = transactions(spark, tables_dir).persist()
-    return {et: feat.entity_features(tx, et).persist() for et in feat.ENTITIES}
+    tables = {et: feat.entity_features(tx, et).persist() for et in feat.ENTITIES}
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda df: df.count(), tables.values()))
+    return tables
 
 
 # --- Entity features and summaries ------------------------------------------
