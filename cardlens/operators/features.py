@@ -130,8 +130,18 @@ def _first_non_null_by_id(column: str):
 
 
 def merchant_features(txns: DataFrame) -> DataFrame:
-    """Thirteen features and two descriptors (mcc, merchant_name) per merchant."""
-    agg = _keyed(txns, "merchant_id").groupBy("merchant_id").agg(
+    """Thirteen features and two descriptors (mcc, merchant_name) per merchant.
+
+    The descriptors (values picked by the smallest transaction id) need string
+    aggregation buffers, which Spark sorts; they are computed over a slim
+    four-column projection so the thirteen features stay a hash aggregation."""
+    keyed = _keyed(txns, "merchant_id")
+    descriptors = (keyed.select("merchant_id", "network_transaction_id",
+                                "merchant_category_code", "merchant_name")
+                   .groupBy("merchant_id").agg(
+                       _first_non_null_by_id("merchant_category_code").alias("mcc"),
+                       _first_non_null_by_id("merchant_name").alias("merchant_name")))
+    agg = keyed.groupBy("merchant_id").agg(
         F.avg(AMT).alias("avg_ticket_size"),
         F.sum(AMT).alias("total_volume"),
         F.count(F.lit(1)).alias("transaction_count"),
@@ -140,12 +150,10 @@ def merchant_features(txns: DataFrame) -> DataFrame:
         share(_declined()).alias("decline_rate"),
         share(F.col("transaction_type") == "refund").alias("refund_rate"),
         F.avg("cross_border_indicator").alias("international_customer_ratio"),
-        _first_non_null_by_id("merchant_category_code").alias("mcc"),
-        _first_non_null_by_id("merchant_name").alias("merchant_name"),
         F.sum("chargeback").cast("long").alias("chargeback_count"),
         share(_online()).alias("online_ratio"),
     )
-    out = (agg
+    out = (agg.join(descriptors, "merchant_id", "left")
            .withColumn("transactions_per_customer",
                        ratio("transaction_count", "unique_customers"))
            .withColumn("repeat_customer_score",
