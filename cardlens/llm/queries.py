@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cardlens.llm import quality, shingle_join, toxicity
+from cardlens.llm import mixture, packing, quality, shingle_join, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,3 +37,27 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near copies of every document."""
     return shingle_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+#: Sources that are raw crawls; all others count as curated.
+CRAWLS = ["src0"]
+#: The mixture that training asks for; names not listed weigh 1.
+MIXTURE = {"domain": {"curated": 2.0, "crawl": 1.0}, "lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
+
+
+def mixed(documents: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
+    """The training mixture of ``documents``, by domain, language and source."""
+    levels = {"domain": F.when(F.col("source").isin(CRAWLS), "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
+    return mixture.mix_sources(documents, levels, MIXTURE, budget_share, max_epochs, seed=17)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each document is used in a mixture as large as the corpus, with at most three epochs of a source."""
+    return mixed(_table(spark, tables_dir, "documents"), 1.0, 3).select("doc_id", "source", "lang", "tokens", "copies")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training sequences of all documents, one row per piece, with a checksum of its token ids."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return (packing.pack_documents(_table(spark, tables_dir, "documents"), path)
+            .select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
