@@ -9,12 +9,14 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cardlens.session import scratch_dir
+from cardlens.session import ensure_workers_import, scratch_dir
 
 #: Bytes of text that a task works on at once; one longer text is taken alone.
 SLICE_BYTES = 2 << 20
+#: Rows in a batch that passes between Spark and Python.
+BATCH_ROWS = 1000
 #: Bytes that are hashed in one step.
 WINDOW = 1 << 20
 #: Largest table of ids (in rows) that is broadcast; a longer one is shuffled.
@@ -30,6 +32,17 @@ IS_UPPER = (_BYTES >= 65) & (_BYTES <= 90)
 IS_LETTER = IS_UPPER | ((_BYTES >= 97) & (_BYTES <= 122)) | (_BYTES >= 128)
 
 
+def prepare(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, and hand them texts in batches of few rows.
+
+    Texts can be long, and a batch lies in memory as a whole.
+    """
+    ensure_workers_import(spark)
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(rows)) > BATCH_ROWS:
+        spark.conf.set(rows, str(BATCH_ROWS))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared scratch folder and read back."""
     spark = df.sparkSession

@@ -16,8 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from cardlens.llm.common import BYTE_VALUES, Texts, hash_spans, per_text, slices
-from cardlens.session import ensure_workers_import
+from cardlens.llm.common import BYTE_VALUES, Texts, hash_spans, per_text, prepare, slices
 
 SEQUENCE_TOKENS = 2048
 DIMENSIONS, BITS = 4, 12
@@ -161,7 +160,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, end_id: int = 1, l
     full but the last of each partition of the curve.
     """
     spark = documents.sparkSession
-    ensure_workers_import(spark)
+    prepare(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = spark.sparkContext.broadcast(file.read())
     kind = documents.schema["doc_id"]

@@ -18,8 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cardlens.llm.common import (IS_DIGIT, IS_LETTER, IS_UPPER, NOT_SPACE, Texts, hash_spans, mix, per_text, slices, stored)
-from cardlens.session import ensure_workers_import
+from cardlens.llm.common import (IS_DIGIT, IS_LETTER, IS_UPPER, NOT_SPACE, Texts, hash_spans, mix, per_text, prepare, slices, stored)
 
 #: Labelled rows that a model is fitted on at most; which ones depends on doc_id alone.
 MAX_LABELLED = 20_000
@@ -115,7 +114,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, label: str = "quality")
 
     Null labels are left out; of several labels of a document the largest counts.
     """
-    ensure_workers_import(documents.sparkSession)
+    prepare(documents.sparkSession)
     rows = stored(labelled_sample(documents, labels, label)
                   .mapInArrow(_statistics_rows, "label double, calibrate boolean, statistics binary"), "quality-statistics")
     fit, rest = rows.where("not calibrate"), rows.where("calibrate")
@@ -167,5 +166,5 @@ def score_quality(documents: DataFrame, model: QualityModel | None, column: str
     Null and empty texts get the score of a text without words. Without a model
     (nothing was labelled) every score is 0.5.
     """
-    ensure_workers_import(documents.sparkSession)
+    prepare(documents.sparkSession)
     return append_scores(documents, lambda texts: model.score(statistics(texts)) if model else np.full(len(texts), 0.5), column, carry)

@@ -27,13 +27,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cardlens.llm.common import BROADCAST_IDS, Texts, hash_spans, mix, slices, stored
+from cardlens.llm.common import BROADCAST_IDS, Texts, hash_spans, mix, prepare, slices, stored
 from cardlens.llm.components import components
-from cardlens.session import ensure_workers_import
 
 SHINGLE_WORDS = 5
 #: Links need PERCENT * union <= 100 * intersection.
 PERCENT = 80
+#: Rows of one shingle that a task holds at once, and the mark of a row whose run is longer.
+RUN_ROWS, LONG_RUN = 1000, 2
 SKETCH_BITS = 20
 SKETCH_PARTS = 16
 #: Members compared with one copy of a leader's set; a larger group gets more copies.
@@ -133,36 +134,48 @@ def _prefixes(ranks) -> Callable:
     return run
 
 
+def _enough(size: np.ndarray, at: np.ndarray, other_size: np.ndarray, other_at: np.ndarray) -> np.ndarray:
+    """Whether two sets can be linked if the shingles at these positions are their first common one."""
+    left = np.minimum(size - at, other_size - other_at)
+    return (100 + PERCENT) * left >= PERCENT * (size + other_size)
+
+
 def _shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows sorted by token, size band and node: those whose token has two nodes or more.
+    """Of rows sorted by token, size and node: those that may link through their token.
 
-    ``leader`` is the first node of the row's token and band. Only the last row
-    and its leader are carried from batch to batch, however long a run is.
+    A row stays if a neighbour in its run has a similar size; in a run of two,
+    the positions must fit as well. ``leader`` is the first node of the row's token
+    and size band. A run longer than RUN_ROWS is handed on in pieces, with its last
+    row carried along.
     """
-    held = None
+    held = np.zeros((0, 6), np.int64)  # token, band, node, place, leader, state
     for batch in batches:
-        token, band, node, place = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-        if not len(token):
+        token, band, node, place = (c.to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns)
+        rows = np.concatenate([held, np.stack([token, band, node, place, node, np.zeros_like(node)], 1)])
+        if not len(rows):
             continue
-        rows = np.stack([token, band.astype(np.int64), node, place, node, np.zeros(len(token), np.int64)], 1)
-        if held is not None:
-            rows = np.concatenate([held, rows])
-        again = np.concatenate([[False], (rows[1:, 0] == rows[:-1, 0]) & (rows[1:, 2] == rows[:-1, 2])])
-        rows = rows[~again]
-        same_token = np.concatenate([[False], rows[1:, 0] == rows[:-1, 0]])
-        same_group = same_token & np.concatenate([[False], rows[1:, 1] == rows[:-1, 1]])
-        begin = np.maximum.accumulate(np.where(same_group, 0, np.arange(len(rows))))
+        same = rows[1:, 0] == rows[:-1, 0]
+        rows = rows[np.concatenate([[True], ~(same & (rows[1:, 2] == rows[:-1, 2]))])]
+        same = np.concatenate([[False], rows[1:, 0] == rows[:-1, 0]])
+        grouped = same & np.concatenate([[False], rows[1:, 1] == rows[:-1, 1]])
+        begin = np.maximum.accumulate(np.where(grouped, 0, np.arange(len(rows))))
         rows[:, 4] = rows[begin, 4]
-        rows[:, 5] |= same_token
-        rows[:-1, 5] |= same_token[1:]
-        held = rows[-1:].copy()
-        yield _postings(rows[:-1])
-    if held is not None:
-        yield _postings(held)
+        size, at = rows[:, 3] >> 32, rows[:, 3] & 0xFFFFFFFF
+        next_same = np.append(same[1:], False)
+        two = same & ~np.roll(same, 1) & ~next_same & (np.roll(rows[:, 5], 1) < LONG_RUN)
+        near = same & (100 * np.roll(size, 1) >= PERCENT * size) & (~two | _enough(size, at, np.roll(size, 1), np.roll(at, 1)))
+        rows[:, 5] |= near | np.append(near[1:], False)
+        last = len(rows) - 1 - int(np.argmax(~same[::-1]))
+        if len(rows) - last > RUN_ROWS:
+            last = len(rows) - 1
+            rows[last, 5] |= LONG_RUN
+        held = rows[last:].copy()
+        yield _postings(rows[:last])
+    yield _postings(held)
 
 
 def _postings(rows: np.ndarray) -> pa.RecordBatch:
-    rows = rows[rows[:, 5] > 0]
+    rows = rows[rows[:, 5] % LONG_RUN > 0]
     return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(rows[:, k])) for k in (0, 2, 3, 4)],
                                       ["token", "node", "place", "leader"])
 
@@ -226,7 +239,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     has none and stands alone. An empty table gives an empty result.
     """
     spark = documents.sparkSession
-    ensure_workers_import(spark)
+    prepare(spark)
     documents = documents.select("doc_id", "text")
     first = stored(documents.mapInArrow(_first_pass, "doc_id long, n_shingles long, node long, part int, counts binary"),
                    "shingle-sets")
@@ -237,7 +250,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     postings = stored(
         documents.mapInArrow(_prefixes(ranks), "token long, node long, place long")
         .select("token", band.alias("band"), "node", "place").repartition("token")
-        .sortWithinPartitions("token", "band", "node")
+        .sortWithinPartitions("token", F.shiftright("place", 32), "node")
         .mapInArrow(_shared, "token long, node long, place long, leader long"), "shared-shingles")
 
     nodes = postings.select("node").distinct()
@@ -246,14 +259,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sets = stored(documents.join(wanted, "doc_id").select("node", "text")
                   .mapInArrow(_write_sets, "node long, members binary"), "compared-sets")
 
-    pairs = postings.where("leader <> node").select("leader", "node").distinct()
+    pairs = stored(postings.where("leader <> node").select("leader", "node").distinct(), "leader-pairs")
     links = stored(_linked(pairs, sets), "leader-links")
     split = _split(postings, components(links))
     leaders = [F.min(F.struct(F.xxhash64("node", F.lit(k)), "node"))["node"].alias(f"l{k}") for k in range(LEADERS)]
     crowded = split.where(f"n > {CROWD} and component = main").groupBy("token").agg(*leaders)
-    again = (split.where("component <> main").join(crowded, "token")
+    again = stored(split.where("component <> main").join(crowded, "token")
              .select(F.explode(F.array(*[f"l{k}" for k in range(LEADERS)])).alias("leader"), "node").distinct()
-             .join(pairs, ["leader", "node"], "left_anti"))
+                   .join(pairs, ["leader", "node"], "left_anti"), "more-leader-pairs")
     links = stored(links.union(_linked(again, sets)), "more-leader-links")
 
     split = _split(postings, components(links))
@@ -264,7 +277,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                    & F.expr(f"{100 + PERCENT} * least(a.size - a.at, b.size - b.at)"
                             f" >= {PERCENT} * (a.size + b.size)"))
             .select(F.col("a.node").alias("leader"), F.col("b.node").alias("node")).distinct())
-    more = _linked(rest.join(pairs, ["leader", "node"], "left_anti"), sets)
+    rest = stored(rest.join(pairs, ["leader", "node"], "left_anti"), "other-pairs")
+    more = _linked(rest, sets)
     groups = components(stored(links.union(more), "all-links"))
 
     smallest = (groups.join(named, groups["node"] == named["node"])

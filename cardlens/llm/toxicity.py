@@ -20,9 +20,8 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from cardlens.llm.common import IS_DIGIT, IS_LETTER, IS_UPPER, LOWER, Texts, hash_spans, mix, per_text, slices, stored
+from cardlens.llm.common import IS_DIGIT, IS_LETTER, IS_UPPER, LOWER, Texts, hash_spans, mix, per_text, prepare, slices, stored
 from cardlens.llm.quality import labelled_sample
-from cardlens.session import ensure_workers_import
 
 #: Terms in a lexicon at most, and the least number and share of toxic texts that a term occurs in.
 MAX_TERMS, MIN_TEXTS, MIN_SHARE = 2000, 3, 0.01
@@ -164,7 +163,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic")
     Null labels are left out; of several labels of a document the largest counts.
     A quarter of the rows serves for calibration alone, not for the lexicon or the trees.
     """
-    ensure_workers_import(documents.sparkSession)
+    prepare(documents.sparkSession)
     sample = stored(labelled_sample(documents, labels, label), "toxicity-sample")
     rows, rest = sample.where("not calibrate").dropDuplicates(["text"]), sample.where("calibrate")
     if any(x.select("label").distinct().count() < 2 for x in (rows, rest)):
@@ -186,7 +185,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel | None, column: st
     An old column of that name goes. Null and empty texts get the score of a text
     without words. Without a model every score is 0.
     """
-    ensure_workers_import(documents.sparkSession)
+    prepare(documents.sparkSession)
     names = [c for c in carry or documents.columns if c != column]
     if model is None:
         return documents.select(*names, F.lit(0.0).alias(column))
