@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cardlens.llm import mixture, packing, quality, shingle_join, toxicity
+from cardlens.llm import licenses, mixture, packing, quality, shingle_join, token_counts, toxicity, warc
+from cardlens.session import scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,21 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return (packing.pack_documents(_table(spark, tables_dir, "documents"), path)
             .select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"))
+
+
+def license_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and templates in every document."""
+    return licenses.license_scan(_table(spark, tables_dir, "documents"))
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(_table(spark, tables_dir, "documents"), path)
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to deduplicated WARC archives and report the records read back."""
+    folder = scratch_dir(spark, "page-archives")
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder, "2026-01-01T00:00:00Z")
+    return warc.resolve_revisits(warc.read_archives(spark, folder))
