@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cardlens.llm import licenses, mixture, packing, quality, shingle_join, token_counts, toxicity, warc
+from cardlens.llm import licenses, mixture, packing, quality, shingle_join, token_counts, toxicity, vector_join, vector_search, warc
 from cardlens.session import scratch_dir
 
 
@@ -80,3 +80,13 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = scratch_dir(spark, "page-archives")
     warc.write_archives(_table(spark, tables_dir, "pages"), folder, "2026-01-01T00:00:00Z")
     return warc.resolve_revisits(warc.read_archives(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links between vectors of one label with a cosine of 0.93 or more."""
+    return vector_join.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
