@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardlens.llm.common import stored
 
-#: Buckets of each leaf's seeded order; running sums are taken over these, then within one.
-BUCKETS = 4096
+#: The seeded order of a leaf's texts is by a hash of 63 bits. Its highest 12 bits are the bucket:
+#: running sums are taken over buckets first, then within one.
+HASH_BITS, BUCKET_SHIFT = (1 << 63) - 1, 51
 
 
 def word_count(text: str = "text") -> Column:
@@ -58,10 +59,10 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     named tokens or copies are replaced.
     """
     names = list(levels)
-    order = F.xxhash64(F.col("doc_id"), F.lit(seed))
+    order = F.xxhash64(F.col("doc_id"), F.lit(seed)).bitwiseAND(HASH_BITS)
     place = [F.coalesce(column.cast("string"), F.lit("unknown")).alias(name) for name, column in levels.items()]
     rows = stored(documents.select(*place, order.alias("at"), word_count().alias("tokens")), "leaf-tokens")
-    bucket = F.shiftright("at", 52).alias("bucket")
+    bucket = F.shiftright("at", BUCKET_SHIFT).alias("bucket")
     buckets = stored(rows.groupBy(*names, bucket).agg(F.sum("tokens").alias("tokens")), "leaf-buckets")
     supply = buckets.groupBy(*names).agg(F.sum("tokens").alias("once")).withColumn("supply", F.col("once") * max_epochs)
     total = supply.agg(F.sum("once")).first()[0] or 0
@@ -75,13 +76,13 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
             .agg(F.min("bucket").alias("edge"), F.min(F.struct("bucket", (F.col("left") - F.col("until") + F.col("tokens")).alias("room")))["room"].alias("room")))
     edge = stored(edge, "leaf-edges")
     within = Window.partitionBy(*names).orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
-    last = (rows.join(edge, names).where(F.shiftright("at", 52) == F.col("edge"))
+    last = (rows.join(edge, names).where(F.shiftright("at", BUCKET_SHIFT) == F.col("edge"))
             .withColumn("until", F.sum("tokens").over(within)).where("until <= room")
             .groupBy(*names).agg(F.max("at").alias("last")))
-    first_of_edge = F.shiftleft(F.col("edge"), 52)
+    first_of_edge = F.shiftleft(F.col("edge"), BUCKET_SHIFT)
     cuts = stored(leaves.join(edge, names, "left").join(last, names, "left")
                   .select(*[F.col(n).alias(f"__{n}") for n in names], F.col("epochs").cast("int").alias("__epochs"),
-                          F.coalesce("last", first_of_edge - 1, F.lit((1 << 63) - 1)).alias("__last"),
+                          F.coalesce("last", first_of_edge - 1, F.lit(HASH_BITS)).alias("__last"),
                           (F.col("epochs") >= max_epochs).alias("__full")), "leaf-cuts")
     keep = [c for c in documents.columns if c not in ("tokens", "copies")]
     rows = documents.select(*keep, *[p.alias(f"__at_{n}") for p, n in zip(place, names)], order.alias("__order"))
