@@ -16,7 +16,9 @@ shingles is at least 0.8, and the classes are the connected components.
    on, enough of both sets must remain) and are compared too.
    Pairs within a component can't change the result and are never made.
 
-All comparisons intersect the full sets.
+Before that, pairs whose sets differ too much are told by a parity bitmap of each
+set: two bitmaps differ in no more bits than their sets in members. All that pass
+are compared by intersecting the full sets.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Rows of one shingle that a task holds at once, and the mark of a row whose run is longer.
 RUN_ROWS, LONG_RUN = 1000, 2
+PARITY_BITS = 2048
 SKETCH_BITS = 20
 SKETCH_PARTS = 16
 #: Members compared with one copy of a leader's set; a larger group gets more copies.
@@ -180,11 +183,19 @@ def _postings(rows: np.ndarray) -> pa.RecordBatch:
                                       ["token", "node", "place", "leader"])
 
 
+def _parities(own: np.ndarray) -> np.ndarray:
+    """For each of PARITY_BITS residues, whether an odd number of members has it; as 64-bit words."""
+    odd = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _write_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in slices(batches):
+        sets = list(shingle_sets(texts))
         yield pa.RecordBatch.from_arrays(
-            [rows.column("node"), pa.array([own.tobytes() for own in shingle_sets(texts)], pa.binary())],
-            ["node", "members"])
+            [rows.column("node"), pa.array([len(own) for own in sets], pa.int64()),
+             pa.array([_parities(own) for own in sets], pa.list_(pa.int64())), pa.array([own.tobytes() for own in sets], pa.binary())],
+            ["node", "size", "parities", "members"])
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,11 +218,18 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (leader, node) whose whole sets are similar enough."""
+    marks = sets.select("node", "size", "parities")
+    differing = F.expr("aggregate(zip_with(a.parities, b.parities, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)")
+    pairs = stored(
+        pairs.alias("p").join(marks.alias("a"), F.expr("p.leader = a.node")).join(marks.alias("b"), F.expr("p.node = b.node"))
+        .where((100 + PERCENT) * differing <= (100 - PERCENT) * F.expr("a.size + b.size")).select("p.leader", "p.node"), "likely-pairs")
     salts = pairs.groupBy("leader").agg(F.ceil(F.count("*") / MEMBERS_PER_TASK).cast("int").alias("salts"))
-    own = (salts.join(sets, salts["leader"] == sets["node"])
-           .select("leader", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
+    small = F.broadcast if pairs.count() <= BROADCAST_IDS else (lambda table: table)
+    members = sets.select("node", "members")
+    own = (members.join(small(salts.withColumnRenamed("leader", "node")), "node")
+           .select(F.col("node").alias("leader"), F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
                    F.lit(None).cast("long").alias("node"), "members"))
-    others = (pairs.join(salts, "leader").join(sets, "node")
+    others = (members.join(small(pairs.join(salts, "leader")), "node")
               .select("leader", F.pmod(F.xxhash64("node"), "salts").cast("int").alias("salt"), "node", "members"))
     return (own.union(others).repartition("leader", "salt")
             .sortWithinPartitions("leader", "salt", F.col("node").asc_nulls_first())
@@ -257,7 +275,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     named = stored(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(nodes, "node"), "shared-nodes")
     wanted = F.broadcast(named) if named.count() <= BROADCAST_IDS else named
     sets = stored(documents.join(wanted, "doc_id").select("node", "text")
-                  .mapInArrow(_write_sets, "node long, members binary"), "compared-sets")
+                  .mapInArrow(_write_sets, "node long, size long, parities array<long>, members binary"), "compared-sets")
 
     pairs = stored(postings.where("leader <> node").select("leader", "node").distinct(), "leader-pairs")
     links = stored(_linked(pairs, sets), "leader-links")
