@@ -26,15 +26,17 @@ BLOCK_PATTERN = r"\{[^{}]*\}"
 # string (quoted strings are consumed whole), then the comment to line end.
 COMMENT_PATTERN = r'(?m)^((?:[^"\n/]|/(?!/)|"[^"\n]*")*+)//[^\n]*'
 
-_STRING = r'"(?:[^"\\]|\\.)*"'
+# Possessive repeats keep the matcher's stack flat, so a value can have any length.
+_TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING = f'"{_TEXT}"'
 _NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_KEY = r'(?:"(?:[^"\\]|\\.)*"|[A-Za-z_$][A-Za-z0-9_$]*)'
+_KEY = rf'(?:{_STRING}|[A-Za-z_$][A-Za-z0-9_$]*+)'
 _VALUE = f"(?:{_STRING}|{_NUMBER}|true|false|null)"
-_PAIR = rf"\s*{_KEY}\s*:\s*{_VALUE}\s*"
+_PAIR = rf"\s*+{_KEY}\s*+:\s*+{_VALUE}\s*+"
 # A whole object: '{', comma-separated pairs (or nothing), '}'.
-OBJECT_PATTERN = rf"^\{{(?:{_PAIR}(?:,{_PAIR})*|\s*)\}}$"
+OBJECT_PATTERN = rf"^\{{(?:{_PAIR}(?:,{_PAIR})*+|\s*+)\}}$"
 # One pair, capturing the key (quoted or bare) and the raw value.
-PAIR_PATTERN = (r'(?:"((?:[^"\\]|\\.)*)"|([A-Za-z_$][A-Za-z0-9_$]*))\s*:\s*'
+PAIR_PATTERN = (rf'(?:"({_TEXT})"|([A-Za-z_$][A-Za-z0-9_$]*+))\s*+:\s*+'
                 rf"({_STRING}|{_NUMBER}|true|false|null)")
 
 
@@ -52,7 +54,8 @@ def extract_json_block(responses: DataFrame) -> DataFrame:
 
 def _decode_string(token: Column) -> Column:
     """Text of a JSON string literal (escapes resolved by the JSON reader)."""
-    return F.element_at(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>"), 1)
+    return F.element_at(F.from_json(F.concat(F.lit("["), token, F.lit("]")), "array<string>",
+                                    {"allowUnquotedControlChars": "true"}), 1)
 
 
 def _barrier(df: DataFrame, keep: list[str], cols: dict) -> DataFrame:
@@ -64,7 +67,7 @@ def _barrier(df: DataFrame, keep: list[str], cols: dict) -> DataFrame:
 
 def parse_relaxed_objects(df: DataFrame, block: str, keep: list[str]) -> DataFrame:
     """Add ``attrs`` map<string,string>: the relaxed JSON object in ``block``, or
-    null when it does not parse.
+    null when it does not parse or a key can't be decoded.
 
     Strings lose their quotes (escapes resolved), numbers keep their text,
     true/false become text, null stays null; a repeated key keeps its last value.
@@ -88,7 +91,8 @@ def parse_relaxed_objects(df: DataFrame, block: str, keep: list[str]) -> DataFra
         F.arrays_zip(F.col("_k").alias("k"), F.col("_t").alias("v")), empty,
         lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["k"]),
                                     F.create_map(e["k"], e["v"])))
-    return _barrier(pairs, keep, {"attrs": F.when(F.col("_ok"), as_map)})
+    return _barrier(pairs, keep, {"attrs": F.when(
+        F.col("_ok") & ~F.exists("_k", lambda k: k.isNull()), as_map)})
 
 
 def repair_json_records(blocks: DataFrame) -> DataFrame:

@@ -157,7 +157,8 @@ def merchant_features(txns: DataFrame) -> DataFrame:
            .withColumn("transactions_per_customer",
                        ratio("transaction_count", "unique_customers"))
            .withColumn("repeat_customer_score",
-                       ratio("unique_customers", "transaction_count"))
+                       F.when(F.col("unique_customers") > 0,
+                              ratio("unique_customers", "transaction_count")))
            .withColumn("chargeback_rate", ratio("chargeback_count", "transaction_count")))
     return out.select(*MERCHANT_COLUMNS)
 

@@ -26,6 +26,11 @@ DECLINE_CODES = ["05", "51", "54", "57", "61", "62", "63", "65"]
 SPENDING_LIMITS = [500, 1000, 2500, 5000, 10000]
 
 
+def _padded(text: Column, width: int) -> Column:
+    """``text`` with zeros in front up to ``width``; longer text stays whole."""
+    return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit("0"))
+
+
 def assign_profiles(cardholders: DataFrame, profiles: DataFrame, seed: int = 42) -> DataFrame:
     """Profile i takes int(m x share_i) cardholders, consecutive in customer_id
     order after those of earlier profiles; the remaining few get a hashed pick."""
@@ -164,8 +169,8 @@ def expand_profiles(cardholders: DataFrame, assigned: DataFrame, profiles: DataF
     from cardlens.functions.columns import decline_reason
     entry = F.when(F.col("_online"), F.lit("e-commerce")).otherwise(
         draws.choice(seed, "entry", ["chip", "contactless", "swipe"], [0.5, 0.35, 0.15], *rk))
-    tx_id = F.concat(F.lit("SYN"), F.lpad(F.col(c), 14, "0"), F.lit("-"),
-                     F.lpad(F.col("_seq").cast("string"), 4, "0"))
+    tx_id = F.concat(F.lit("SYN"), _padded(F.col(c), 14), F.lit("-"),
+                     _padded(F.col("_seq").cast("string"), 4))
     out = t.select(
         tx_id.alias("network_transaction_id"), "customer_id", "card_number", "cardholder_email",
         "device_id",
@@ -185,15 +190,15 @@ def expand_profiles(cardholders: DataFrame, assigned: DataFrame, profiles: DataF
         .alias("authorization_code"),
         F.when(F.col("_online"), draws.choice(seed, "3ds", ["success", "failed", "not_attempted"],
                                               [0.85, 0.05, 0.10], *rk)).alias("auth_3ds_result"),
-        F.concat(F.lit("MERCH_"), F.lpad(F.col("_merch").cast("string"), 8, "0"))
+        F.concat(F.lit("MERCH_"), _padded(F.col("_merch").cast("string"), 8))
         .alias("merchant_id"),
         F.concat(F.col("category"), F.lit(" #"), F.col("_merch").cast("string"))
         .alias("merchant_name"),
         F.col("mcc").alias("merchant_category_code"), "merchant_country",
         F.concat(F.lit("TERM_"), F.lpad(draws.integer(seed, "term", 100000, *rk).cast("string"),
                                         5, "0")).alias("terminal_id"),
-        F.concat(F.lit("ACQ_"), F.lpad((1 + draws.integer(seed, "acq", acquirers, *rk))
-                                       .cast("string"), 3, "0")).alias("acquirer_id"),
+        F.concat(F.lit("ACQ_"), _padded(
+            (1 + draws.integer(seed, "acq", acquirers, *rk)).cast("string"), 3)).alias("acquirer_id"),
         (500000 + draws.integer(seed, "acqbin", 100000, *rk)).cast("string").alias("acquirer_bin"),
         "transaction_amount",
         F.element_at(F.create_map(*[F.lit(x) for kv in CURRENCIES.items() for x in kv]),

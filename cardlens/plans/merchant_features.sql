@@ -25,6 +25,6 @@ SELECT merchant_id, avg_ticket_size, total_volume, transaction_count, unique_cus
        decline_rate, refund_rate, international_customer_ratio, mcc, merchant_name, chargeback_count,
        online_ratio,
        transaction_count / nullif(unique_customers, 0) AS transactions_per_customer,
-       unique_customers / transaction_count AS repeat_customer_score,
+       nullif(unique_customers, 0) / transaction_count AS repeat_customer_score,
        chargeback_count / transaction_count AS chargeback_rate
 FROM a

@@ -61,3 +61,15 @@ def test_attributes_and_descriptions(spark):
     assert "website" not in attrs.columns
     text = {r["response_id"]: r["text"] for r in ex.merchant_descriptions(attrs).collect()}
     assert text[1].startswith("Acme is a company in the  sector, based in , US.")
+
+
+def test_long_values_control_characters_and_bad_keys(spark):
+    """Answers made up for the test: very long, and with raw tabs and line breaks in strings."""
+    long = "x" * 100_000
+    texts = ['{"a": "%s", "b": 1}' % long, '{"a": "one\ttwo\nthree"}', '{"k\tey": "v"}', '{"bad\\xkey": "v"}']
+    blocks = ex.extract_json_block(_responses(spark, texts))
+    got = {r["response_id"]: r for r in ex.repair_json_records(blocks).collect()}
+    assert got[1]["attrs"] == {"a": long, "b": "1"}
+    assert got[2]["attrs"] == {"a": "one\ttwo\nthree"}
+    assert got[3]["attrs"] == {"k\tey": "v"}
+    assert got[4]["status"] == "failed"

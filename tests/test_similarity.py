@@ -80,19 +80,22 @@ def test_approx_nearest_recall_and_scores(spark, sf001):
     assert hits / total >= 0.9
 
 
-def test_inverted_file_search_finds_group_donors(spark, sf001, monkeypatch):
-    """With the exact limit forced to zero the inverted-file path runs; every
-    point still gets a donor of its own group, and nearly all are the exact ones."""
+def test_nearest_in_groups_is_the_exact_nearest_of_the_group(spark, sf001):
     cat = read_table(spark, sf001, "merchant_catalog").filter(F.col("embedding").isNotNull()
                                                               & F.col("persona").isNotNull())
     q = cat.select(F.col("catalog_id").alias("qid"), F.col("embedding").alias("qvec"),
                    F.col("persona").alias("cell"))
     c = cat.select(F.col("catalog_id").alias("cid"), F.col("embedding").alias("cvec"),
                    F.col("persona").alias("grp"))
-    exact = {r["qid"]: r["cid"] for r in sim.nearest_in_groups(q, c).collect()}
-    monkeypatch.setattr(sim, "EXACT_PAIRS", 0)
-    approx = {r["qid"]: r["cid"] for r in sim.nearest_in_groups(q, c, probes=2).collect()}
-    persona = {r["catalog_id"]: r["persona"] for r in cat.collect()}
-    assert set(approx) == set(exact)
-    assert all(persona[a] == persona[q_] for q_, a in approx.items())
-    assert sum(approx[k] == exact[k] for k in exact) >= 0.9 * len(exact)
+    got = {r["qid"]: r for r in sim.nearest_in_groups(q, c).collect()}
+    rows = [r for r in cat.collect()]
+    vectors = np.array([r["embedding"] for r in rows])
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-300)[:, None]
+    scores = units @ units.T
+    persona = np.array([r["persona"] for r in rows])
+    at = {r["catalog_id"]: k for k, r in enumerate(rows)}
+    assert set(got) == set(at)
+    for k, r in enumerate(rows):
+        best = scores[k][persona == r["persona"]].max()
+        found = at[got[r["catalog_id"]]["cid"]]
+        assert persona[found] == r["persona"] and scores[k][found] >= best - 1e-9
