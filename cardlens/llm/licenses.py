@@ -81,7 +81,9 @@ def license_scan(documents: DataFrame) -> DataFrame:
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     any_phrase = "|".join(f"(?:{_phrase(p)[4:]})" for p in PHRASES)
     places = {label: F.regexp_count("text", F.lit(_phrase(phrase))) for phrase, label in PHRASES.items()}
-    rows = rows.select("doc_id", "text", _n_words("text").alias("n_words"), F.struct(*[n.alias(k) for k, n in places.items()]).alias("places"))
+    # A generator of one row keeps the optimizer from repeating these searches in every column below.
+    counted = F.struct(_n_words("text").alias("n_words"), *[n.alias(k) for k, n in places.items()])
+    rows = rows.select("doc_id", "text", F.explode(F.array(counted)).alias("places")).withColumn("n_words", F.col("places.n_words"))
     n_base = sum((F.col(f"places.`{k}`") for k in places), F.lit(0)).cast("long")
     before = lambda dots: F.when(n_base > 0, _n_words(F.regexp_extract("text", f"(?is)^({dots})(?:{any_phrase})", 1)))
     found = (template_matches(rows.select("doc_id", "text")).groupBy("doc_id")
