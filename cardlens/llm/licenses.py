@@ -9,6 +9,7 @@ of the template's first tokens, is long enough and leaves enough tokens after it
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cardlens.llm.common import stored
 
 #: A word: digits, ASCII letters and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 TEMPLATES = {
@@ -40,11 +41,20 @@ def _n_words(text: str | Column) -> Column:
     return F.regexp_count(text, F.lit(f"{WORD}+")).cast("long")
 
 
+def _holds_any(text: str, words: list[str]) -> Column:
+    """Whether a text has one of the words anywhere, a quick test before patterns are searched."""
+    return reduce(Column.__or__, [F.lower(text).contains(w) for w in words])
+
+
 def _lines(documents: DataFrame, templates: dict[str, list[str]]) -> DataFrame:
     """(doc_id, tokens) of each line that holds enough template words for some template."""
     vocabulary = sorted({w for words in templates.values() for w in words})
     least = min(ceil(CONTAINMENT * len(words)) for words in templates.values())
-    line = documents.select("doc_id", F.explode(F.split("text", r"\n")).alias("line"))
+    # A line may lack some words of a template, so it has at least one of any larger number of them; long words are the rare ones.
+    needed = sorted({w for words in templates.values()
+                     for w in sorted(words, key=lambda w: (-len(w), w))[:len(words) - ceil(CONTAINMENT * len(words)) + 1]})
+    line = (documents.where(_holds_any("text", needed))
+            .select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).where(_holds_any("line", needed)))
     tokens = F.array_intersect(F.split(F.lower("line"), GAP), F.array(*map(F.lit, vocabulary)))
     return line.select("doc_id", tokens.alias("tokens")).where(F.size("tokens") >= least)
 
@@ -80,7 +90,8 @@ def license_scan(documents: DataFrame) -> DataFrame:
     """
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     any_phrase = "|".join(f"(?:{_phrase(p)[4:]})" for p in PHRASES)
-    places = {label: F.regexp_count("text", F.lit(_phrase(phrase))) for phrase, label in PHRASES.items()}
+    places = {label: F.when(_holds_any("text", [max(phrase.split(), key=len)]), F.regexp_count("text", F.lit(_phrase(phrase)))).otherwise(0)
+              for phrase, label in PHRASES.items()}
     # A generator of one row keeps the optimizer from repeating these searches in every column below.
     counted = F.struct(_n_words("text").alias("n_words"), *[n.alias(k) for k, n in places.items()])
     rows = rows.select("doc_id", "text", F.explode(F.array(counted)).alias("places")).withColumn("n_words", F.col("places.n_words"))
