@@ -2,8 +2,7 @@
 
 Each table is one ``groupBy(entity).agg(...)`` over the deduplicated
 transactions, followed by a projection for the ratios. Every aggregate is
-algebraic (count, sum, avg, stddev, count_if), and the modal hour is a separate
-two-level count with a fixed-width encoding, so Spark combines partial results map-side
+algebraic (count, sum, avg, stddev, count_if), so Spark combines partial results map-side
 before the shuffle; a merchant that carries a third of the feed therefore
 ships one partial row per task, not its raw rows. Distinct counts are planned
 by Spark as a two-level aggregation on (entity, value), which also spreads a
@@ -15,7 +14,7 @@ null entity id are dropped. Ratios over zero or null are null.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.functions.columns import hour_of, is_weekend, ratio, share
@@ -77,25 +76,44 @@ ENTITIES = {
 }
 
 
+#: Transaction columns that the four feature tables read.
+INPUT_COLUMNS = [
+    "network_transaction_id", "customer_id", "merchant_id", "issuer_id", "acquirer_id",
+    "card_number", "transaction_amount", "transaction_timestamp", "transaction_type",
+    "merchant_category_code", "merchant_name", "merchant_country", "entry_mode", "network",
+    "network_fee", "interchange_rate", "cross_border_indicator", "chargeback", "fraud_score",
+    "cardholder_risk_score", "velocity_24h", "authorization_decision", "response_code",
+    "auth_3ds_result", "available_credit", "spending_limit_daily", "account_age_days",
+]
+
+#: What the feature tables that aggregate the transactions twice read.
+TWO_PASS_COLUMNS = {
+    "merchant": ["network_transaction_id", "merchant_id", "customer_id", "merchant_category_code",
+                 "merchant_name", "transaction_amount", "transaction_type", "entry_mode", "fraud_score",
+                 "authorization_decision", "cross_border_indicator", "chargeback"],
+    "acquirer": ["acquirer_id", "merchant_id", "customer_id", "merchant_category_code",
+                 "merchant_country", "transaction_amount", "transaction_type", "entry_mode", "fraud_score",
+                 "authorization_decision", "cross_border_indicator", "chargeback", "network", "network_fee",
+                 "interchange_rate"],
+}
+
+
 def _keyed(txns: DataFrame, key: str) -> DataFrame:
     return txns.filter(F.col(key).isNotNull())
 
 
-def modal_value(txns: DataFrame, key: str, value, name: str, span: int = 100) -> DataFrame:
-    """Most frequent ``value`` (an integer in [0, span)) per ``key``, smallest on
-    ties: counts per (key, value) first, then the max of count * span +
-    (span - 1 - value). Both steps are fixed-width hash aggregations that combine
-    map-side, so a hot key costs no more than a small one."""
-    pairs = (txns.select(key, value.alias("_v")).filter(F.col("_v").isNotNull())
-             .groupBy(key, "_v").agg(F.count(F.lit(1)).alias("_n")))
-    best = pairs.groupBy(key).agg(F.max(F.col("_n") * span + (span - 1 - F.col("_v"))).alias("_b"))
-    return best.select(key, (span - 1 - F.pmod(F.col("_b"), F.lit(span))).cast("int").alias(name))
+def _peak_hour() -> Column:
+    """Busiest hour of the day, the earliest on ties: 24 counters in the main
+    aggregation, which combine map-side however hot the key is."""
+    hour = hour_of("transaction_timestamp")
+    counts = F.array(*[F.count_if(hour == h) for h in range(24)])
+    busiest = F.array_max(counts)
+    return F.when(busiest > 0, F.array_position(counts, busiest).cast("int") - 1)
 
 
 def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:
     """Twenty-one spending features per customer."""
     keyed = _keyed(txns, "customer_id")
-    peak = modal_value(keyed, "customer_id", hour_of("transaction_timestamp"), "peak_hour")
     agg = keyed.groupBy("customer_id").agg(
         F.avg(AMT).alias("avg_transaction_amount"),
         F.stddev_samp(AMT).alias("transaction_amount_std"),
@@ -112,8 +130,9 @@ def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         F.avg("available_credit").alias("avg_available_credit"),
         F.avg("spending_limit_daily").alias("avg_spending_limit"),
         F.sum("chargeback").cast("long").alias("chargeback_count"),
+        _peak_hour().alias("peak_hour"),
     )
-    out = (agg.join(peak, "customer_id", "left")
+    out = (agg
            .withColumn("transaction_frequency", F.col("transaction_count") / float(window_days))
            .withColumn("merchant_diversity", ratio("unique_merchants", "transaction_count"))
            .withColumn("spend_per_merchant", ratio("total_spend", "unique_merchants"))

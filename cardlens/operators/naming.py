@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardlens.operators.features import numeric_feature_columns
 from cardlens.operators.profiles import cluster_means_wide, cluster_percentile_ranks
 from cardlens.operators.quantiles import NAMING_PROBABILITIES, exact_quantiles, features_long
 
@@ -113,16 +112,16 @@ def _tags_of(name: Column, tags: dict) -> Column:
     return F.element_at(mapping, name)
 
 
-def _frame(features: DataFrame, clusters: DataFrame, entity_type: str,
-           with_ranks: bool) -> tuple[DataFrame, list[str]]:
-    cols = numeric_feature_columns(features, entity_type)
+def _frame(features: DataFrame, clusters: DataFrame, entity_type: str, cols: list[str],
+           with_ranks: bool = False) -> DataFrame:
+    """Means (and percentile ranks) per cluster of the features that the rules read."""
     wide = cluster_means_wide(features, clusters, entity_type, cols)
     if with_ranks:
-        ranks = (cluster_percentile_ranks(features, clusters, entity_type)
+        ranks = (cluster_percentile_ranks(features, clusters, entity_type, cols)
                  .groupBy("cluster_id").pivot("feature", cols).agg(F.first("rank")))
         ranks = ranks.select("cluster_id", *[F.col(f"`{c}`").alias(f"p__{c}") for c in cols])
         wide = wide.join(ranks, "cluster_id", "left")
-    return wide, cols
+    return wide
 
 
 def _output(frame: DataFrame, name: Column, tags: Column) -> DataFrame:
@@ -134,8 +133,6 @@ def _output(frame: DataFrame, name: Column, tags: Column) -> DataFrame:
 
 def customer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFrame:
     """Default customer rules: percentile ranks of cluster means plus modifier tags."""
-    frame, _ = _frame(features, clusters, "customer", with_ranks=True)
-
     def p(c):
         return F.col(f"p__{c}")
 
@@ -144,6 +141,8 @@ def customer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFram
 
     amount, freq = "avg_transaction_amount", "transaction_frequency"
     online, intl, fraud = "online_transaction_ratio", "international_ratio", "avg_fraud_score"
+    cols = [amount, freq, online, intl, fraud, "decline_rate", "merchant_diversity"]
+    frame = _frame(features, clusters, "customer", cols, with_ranks=True)
     rules = [
         (_gt(p(fraud), F.lit(0.85)) & _gt(m("decline_rate"), F.lit(0.05)), "High-Risk Customers"),
         (_gt(p(amount), F.lit(0.75)) & _gt(p(freq), F.lit(0.75)), "Premium Frequent Shoppers"),
@@ -165,7 +164,9 @@ def customer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFram
 
 def customer_segment_names_quantile(features: DataFrame, clusters: DataFrame) -> DataFrame:
     """Older customer rules, comparing cluster means with population quantiles."""
-    frame, cols = _frame(features, clusters, "customer", with_ranks=False)
+    cols = ["avg_transaction_amount", "transaction_frequency", "online_transaction_ratio",
+            "international_ratio", "decline_rate"]
+    frame = _frame(features, clusters, "customer", cols)
     q = _Q(_quantile_lookup(features, "customer", cols))
     c = F.col
     rules = [
@@ -185,7 +186,8 @@ def customer_segment_names_quantile(features: DataFrame, clusters: DataFrame) ->
 def merchant_segment_names(features: DataFrame, clusters: DataFrame,
                            preset: str = "default") -> DataFrame:
     """Merchant rules; ``preset='legacy'`` uses the 0.75 quantile throughout."""
-    frame, cols = _frame(features, clusters, "merchant", with_ranks=False)
+    cols = ["avg_ticket_size", "transaction_count", "decline_rate", "refund_rate"]
+    frame = _frame(features, clusters, "merchant", cols)
     q = _Q(_quantile_lookup(features, "merchant", cols))
     probs = (0.6, 0.78, 0.55, 0.5) if preset == "default" else (0.75, 0.75, 0.75, 0.75)
     c = F.col
@@ -200,7 +202,9 @@ def merchant_segment_names(features: DataFrame, clusters: DataFrame,
 
 
 def issuer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFrame:
-    frame, cols = _frame(features, clusters, "issuer", with_ranks=False)
+    cols = ["active_customers", "approval_rate", "avg_fraud_score", "volume_per_customer",
+            "ecommerce_ratio", "chargeback_rate"]
+    frame = _frame(features, clusters, "issuer", cols)
     q = _Q(_quantile_lookup(features, "issuer", cols))
     c = F.col
     large = _gt(c("active_customers"), q("active_customers", 0.75))
@@ -217,7 +221,9 @@ def issuer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFrame:
 
 
 def acquirer_segment_names(features: DataFrame, clusters: DataFrame) -> DataFrame:
-    frame, cols = _frame(features, clusters, "acquirer", with_ranks=False)
+    cols = ["merchant_portfolio_size", "mcc_diversity", "total_processing_volume",
+            "ecommerce_ratio", "chargeback_rate", "approval_rate"]
+    frame = _frame(features, clusters, "acquirer", cols)
     q = _Q(_quantile_lookup(features, "acquirer", cols))
     c = F.col
     large = _gt(c("merchant_portfolio_size"), q("merchant_portfolio_size", 0.75))

@@ -51,11 +51,11 @@ def cluster_profiles(features: DataFrame, clusters: DataFrame, entity_type: str)
                     "size", "percentage", "mean"))
 
 
-def cluster_percentile_ranks(features: DataFrame, clusters: DataFrame,
-                             entity_type: str) -> DataFrame:
+def cluster_percentile_ranks(features: DataFrame, clusters: DataFrame, entity_type: str,
+                             columns: list[str] | None = None) -> DataFrame:
     """Share of all entities of the type whose value is strictly below each
     cluster mean (nulls count in the denominator, never as below)."""
-    cols = numeric_feature_columns(features, entity_type)
+    cols = columns or numeric_feature_columns(features, entity_type)
     wide = cluster_means_wide(features, clusters, entity_type, cols)
     means = (wide.unpivot(["cluster_id"], cols, "feature", "mean"))
     population = features_long(features, entity_type, cols)

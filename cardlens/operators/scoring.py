@@ -7,6 +7,8 @@ doubled). Missing entities and null features take fixed defaults.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -126,8 +128,8 @@ def network_fees(txns: DataFrame) -> DataFrame:
                        cross_border("merchant_country").alias("cross_border"))
 
 
-def score_transactions(enriched: DataFrame) -> DataFrame:
-    """amount, blended score, decline probability, fee and missing-entity flag."""
+def score_transactions(enriched: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """amount, blended score, decline probability, fee and missing-entity flag, then the columns ``keep``."""
     amount = imputed_amount()
     score = blended_fraud_score()
     return enriched.select(
@@ -136,4 +138,4 @@ def score_transactions(enriched: DataFrame) -> DataFrame:
         score.alias("fraud_score_blend"),
         decline_probability(score, amount).alias("decline_probability"),
         F.round(amount * F.col("interchange_rate") / 100.0, 2).alias("network_fee"),
-        missing_entity().alias("missing_entity"))
+        missing_entity().alias("missing_entity"), *keep)

@@ -6,6 +6,8 @@ stores, versioned tables) write under the session's shared checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,26 +24,26 @@ from cardlens.operators import scoring as sc
 from cardlens.operators import similarity as sim
 from cardlens.operators import synthesis as syn
 from cardlens.plans import enrichment, lookalike, segmentation
-from cardlens.session import scratch_dir
+from cardlens.session import scratch_dir, stored
 from cardlens.sources import files, ingest
 from cardlens.sources.tables import read_table, transactions
 
 
 def _features(spark: SparkSession, tables_dir: str, entity_type: str) -> DataFrame:
-    return feat.entity_features(transactions(spark, tables_dir), entity_type)
+    txns = transactions(spark, tables_dir)
+    columns = feat.TWO_PASS_COLUMNS.get(entity_type)
+    if columns:  # deduplicate once, though two aggregations read the rows
+        txns = stored(txns.select(*columns), f"{entity_type}-input")
+    return feat.entity_features(txns, entity_type)
 
 
-def _all_features(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The four entity tables, cached and computed concurrently (four Spark jobs
-    sharing the cluster): they are one row per entity and are read several times
-    by the jobs that use all four."""
-    from concurrent.futures import ThreadPoolExecutor
+def _feature_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean transactions, deduplicated once, with the columns that features and scores read."""
+    return stored(transactions(spark, tables_dir).select(*feat.INPUT_COLUMNS), "feature-input")
 
-    tx = transactions(spark, tables_dir).persist()
-    tables = {et: feat.entity_features(tx, et).persist() for et in feat.ENTITIES}
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(lambda df: df.count(), tables.values()))
-    return tables
+
+def _all_features(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    return segmentation.feature_tables(_feature_input(spark, tables_dir))
 
 
 # --- Entity features and summaries ------------------------------------------
@@ -138,8 +140,8 @@ def row_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- Risk scoring ----------------------------------------------------------------
 
 def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    tables = _all_features(spark, tables_dir)
-    return sc.enrich_transactions(transactions(spark, tables_dir).persist(), tables)
+    txns = _feature_input(spark, tables_dir)
+    return sc.enrich_transactions(txns, segmentation.feature_tables(txns, ["customer", "merchant", "issuer"]))
 
 
 def impute_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,6 +171,16 @@ def score_transactions_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(out)
 
 
+def score_transactions_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk scores of every transaction with the fitted segments of its four entities."""
+    txns = _feature_input(spark, tables_dir)
+    features = segmentation.feature_tables(txns)
+    clusters = segmentation.kmeans_segments(features)
+    clusters = {et: stored(c, f"{et}-clusters") for et, c in clusters.items()}
+    enriched = sc.enrich_transactions(txns, features, clusters)
+    return sc.score_transactions(enriched, [f"{et}_cluster" for et in feat.ENTITIES])
+
+
 # --- Exchange formats and stores -------------------------------------------------
 
 def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -366,6 +378,13 @@ def augment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookalike.augment_table(transactions(spark, tables_dir), oversample_factor=0.1)
 
 
+def augment_table_sized(spark: SparkSession, tables_dir: str, n_synthetic: int = 1000,
+                        seed: int = 42) -> DataFrame:
+    """Transactions and exactly ``n_synthetic`` jittered copies, which keep the id of
+    the transaction that they were made from."""
+    return lookalike.augment_table(transactions(spark, tables_dir), n_synthetic, seed=seed, new_ids=False)
+
+
 def cluster_augment_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookalike.cluster_augment_table(transactions(spark, tables_dir))
 
@@ -392,21 +411,60 @@ def kmeans_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    arr, _ = segmentation.scaled_features(_features(spark, tables_dir, "customer"), "customer")
-    arr = arr.persist()
+    features = stored(_features(spark, tables_dir, "customer"), "customer-features")
+    arr, _ = segmentation.scaled_features(features, "customer")
     axes = km.pca_axes(arr, "features", 2)
     p1, p2 = km.project(F.col("features"), axes)
     return arr.select(F.col("entity_id").alias("customer_id"), p1.alias("pca_1"),
                       p2.alias("pca_2"))
 
 
+def _segment_tables(txns: DataFrame, types=tuple(feat.ENTITIES)) -> dict[str, DataFrame]:
+    """Fit, name and publish the segments of these entity types; the tables read back."""
+    spark = txns.sparkSession
+    root = scratch_dir(spark, "segment-tables")
+    segmentation.publish_segments(segmentation.feature_tables(txns, types), root)
+    return segmentation.read_segment_tables(spark, root)
+
+
 def segment_and_label_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole segmentation run; returns the labelled transactions."""
-    return segmentation.segment_and_label(transactions(spark, tables_dir))["labelled"]
+    """Whole segmentation run: every transaction with the fitted segments and segment
+    names of its four entities, written as a table."""
+    txns = stored(transactions(spark, tables_dir), "transactions")
+    return stored(segmentation.label_with_segments(txns, _segment_tables(txns)), "labelled-transactions")
+
+
+def publish_segment_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Profiles, names and tags of all fitted segments, published with the clustered entities."""
+    tables = _segment_tables(_feature_input(spark, tables_dir))
+    return reduce(DataFrame.unionByName, [tables[f"{et}_cluster_profiles"] for et in feat.ENTITIES])
 
 
 def segment_tables_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lookalike.segment_tables_roundtrip(spark, tables_dir)
+    """Every row of the published segment tables as they are reloaded: (table, row as JSON)."""
+    tables = _segment_tables(_feature_input(spark, tables_dir))
+    return reduce(DataFrame.unionByName, [t.select(F.lit(name).alias("table"), F.to_json(F.struct("*")).alias("row"))
+                                          for name, t in tables.items()])
+
+
+def customer_segment_names_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer with size, share, name and tags of its fitted segment."""
+    tables = _segment_tables(_feature_input(spark, tables_dir), ["customer"])
+    profiles = tables["customer_cluster_profiles"].select(
+        F.col("cluster_id").alias("cluster"), "size", "percentage", "name", "tags")
+    return (tables["customer_clustered"].select("customer_id", "cluster")
+            .join(F.broadcast(profiles), "cluster")  # one row per cluster
+            .select("customer_id", "cluster", "size", "percentage", "name", "tags"))
+
+
+def customer_segment_migration(spark: SparkSession, tables_dir: str, cut: str = "2026-08-15 00:00:00",
+                               window_days: int = 45) -> DataFrame:
+    """How customers move between segments: fitted before ``cut``, then applied after it."""
+    txns = _feature_input(spark, tables_dir)
+    first = F.coalesce(F.col("transaction_timestamp") < F.lit(cut).cast("timestamp_ntz"), F.lit(False))
+    before, after = (stored(feat.customer_features(txns.where(period), window_days), "period-features")
+                     for period in (first, ~first))
+    return segmentation.customer_migration(before, after, scratch_dir(spark, "segment-tables"))
 
 
 # --- Synthesis ---------------------------------------------------------------------------

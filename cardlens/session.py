@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
@@ -64,6 +64,14 @@ def scratch_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once to the shared scratch folder and read back. Unlike a cached
+    table it outlives lost executors and takes none of their disks."""
+    path = scratch_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set = set()
 
 

@@ -47,16 +47,13 @@ def test_kmeans_shuffle_reduction_matches(spark, sf001, monkeypatch):
 
 def test_segmentation_run_keeps_every_transaction(spark, sf001):
     tx = transactions(spark, sf001)
-    run = segmentation.segment_and_label(tx, restarts=4)
-    labelled = run["labelled"].persist()
+    labelled = jobs.segment_and_label_transactions(spark, sf001)
     assert labelled.count() == tx.count()
     assert labelled.select("network_transaction_id").distinct().count() == tx.count()
     for et, k in segmentation.CLUSTER_COUNTS.items():
-        names = {r["cluster_id"]: r["name"] for r in run["names"][et].collect()}
-        assert sorted(names) == list(range(k))
         got = labelled.filter(F.col(f"{et}_cluster").isNotNull()).select(
             f"{et}_cluster", f"{et}_cluster_name").distinct().collect()
-        assert all(names[r[0]] == r[1] for r in got)
+        assert sorted(r[0] for r in got) == list(range(k)) and all(r[1] for r in got)
         key = {"customer": "customer_id", "merchant": "merchant_id", "issuer": "issuer_id",
                "acquirer": "acquirer_id"}[et]
         assert labelled.filter(F.col(key).isNotNull() & F.col(f"{et}_cluster").isNull()).count() == 0
