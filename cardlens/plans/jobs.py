@@ -114,7 +114,8 @@ def limit_decline_probability(spark: SparkSession, tables_dir: str) -> DataFrame
 def category_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category (default 'Retail') and country (default 'USA') per transaction, with
     the number of distinct merchants seen in that category."""
-    tx = transactions(spark, tables_dir)
+    tx = stored(transactions(spark, tables_dir).select(
+        "network_transaction_id", "merchant_category_code", "merchant_id", "merchant_country"), "category-input")
     mcc = read_table(spark, tables_dir, "mcc_categories").select(
         F.col("mcc").alias("_mcc"), F.col("category").alias("_cat"))
     # The MCC table is bounded by the 4-digit code space: broadcast.
