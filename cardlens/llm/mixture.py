@@ -23,19 +23,42 @@ def word_count(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
 
 
+def _weight(level: str, weights: dict[str, dict[str, float]]) -> Column:
+    """Weight of a row's value at a level; names without a weight count as 1."""
+    if not weights.get(level):
+        return F.lit(1.0)
+    given = F.create_map(*[F.lit(x) for pair in weights[level].items() for x in pair])
+    return F.coalesce(given[F.col(level)], F.lit(1.0)).cast("double")
+
+
+def whole_budget(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]]) -> float:
+    """The least budget of which every leaf gets ``once``, the tokens of all its texts.
+
+    ``leaves`` has the levels, ``once`` and ``supply``. From the leaves up, the
+    sibling that needs most for its weight sets the level for all, and the others
+    get as much by their weights as they can supply.
+    """
+    nodes = leaves.select(*levels, F.col("once").cast("double").alias("need"), F.col("supply").cast("double").alias("cap"))
+    for depth in reversed(range(len(levels))):
+        siblings = Window.partitionBy(*levels[:depth]) if depth else Window.partitionBy(F.lit(0))
+        nodes = (nodes.withColumn("weight", _weight(levels[depth], weights))
+                 .withColumn("water", F.max(F.col("need") / F.col("weight")).over(siblings))
+                 .groupBy(*levels[:depth])
+                 .agg(F.sum(F.greatest("need", F.least("cap", F.col("water") * F.col("weight")))).alias("need"), F.sum("cap").alias("cap")))
+    return nodes.first()["need"] or 0.0
+
+
 def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], budget: float) -> DataFrame:
     """``leaves`` (the levels and ``supply``) with ``share``, the tokens that each leaf gets.
 
     Siblings get budget in proportion to their weights until a supply is used up:
     each gets min(supply, level * weight), where ``level`` is the same for all.
-    Names without a weight count as 1.
     """
     out = leaves.withColumn("share", F.lit(float(budget)))
     for depth, level in enumerate(levels):
-        parents, given = levels[:depth], F.create_map(*[F.lit(x) for pair in weights.get(level, {}).items() for x in pair]) if weights.get(level) else None
-        weight = F.coalesce(given[F.col(level)], F.lit(1.0)).cast("double") if given is not None else F.lit(1.0)
+        parents = levels[:depth]
         nodes = (out.groupBy(*parents, level).agg(F.sum("supply").cast("double").alias("cap"), F.max("share").alias("total"))
-                 .withColumn("weight", weight))
+                 .withColumn("weight", _weight(level, weights)))
         siblings = Window.partitionBy(*parents) if parents else Window.partitionBy(F.lit(0))
         ordered = siblings.orderBy(F.col("cap") / F.col("weight"), level)
         before = F.coalesce(F.sum("cap").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
@@ -48,14 +71,15 @@ def share_budget(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
 
 
 def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]],
-                budget_share: float, max_epochs: int = 1, seed: int = 0) -> DataFrame:
+                budget_share: float | None, max_epochs: int = 1, seed: int = 0) -> DataFrame:
     """The columns of ``documents``, with ``tokens`` and ``copies``: how often each text is used.
 
     ``levels`` names the tree's levels from the root and says how a row's value is
     found; a null is a value of its own, "unknown". ``weights`` holds the positive
     weight of each value by level. The mixture has ``budget_share`` times the tokens
-    there are, or fewer if ``max_epochs`` times all texts don't suffice. Texts that
-    get no place are left out. Rows of one doc_id are chosen alike. Old columns
+    there are, or fewer if ``max_epochs`` times all texts don't suffice. Without a
+    ``budget_share`` it is as small as the weights allow with every text in it. Texts
+    that get no place are left out. Rows of one doc_id are chosen alike. Old columns
     named tokens or copies are replaced.
     """
     names = list(levels)
@@ -65,8 +89,8 @@ def mix_sources(documents: DataFrame, levels: dict[str, Column], weights: dict[s
     bucket = F.shiftright("at", BUCKET_SHIFT).alias("bucket")
     buckets = stored(rows.groupBy(*names, bucket).agg(F.sum("tokens").alias("tokens")), "leaf-buckets")
     supply = buckets.groupBy(*names).agg(F.sum("tokens").alias("once")).withColumn("supply", F.col("once") * max_epochs)
-    total = supply.agg(F.sum("once")).first()[0] or 0
-    leaves = (share_budget(supply, names, weights, budget_share * total)
+    budget = whole_budget(supply, names, weights) if budget_share is None else budget_share * (supply.agg(F.sum("once")).first()[0] or 0)
+    leaves = (share_budget(supply, names, weights, budget)
               .withColumn("epochs", F.when(F.col("once") > 0, F.floor(F.col("share") / F.col("once") + 1e-9)).otherwise(F.lit(max_epochs)))
               .withColumn("left", F.col("share") - F.col("epochs") * F.col("once")))
     leaves = stored(leaves, "leaf-shares")

@@ -46,8 +46,8 @@ CRAWLS = ["src0"]
 MIXTURE = {"domain": {"curated": 2.0, "crawl": 1.0}, "lang": {"en": 3.0, "de": 1.0, "fr": 1.0, "es": 1.0}}
 
 
-def mixed(documents: DataFrame, budget_share: float, max_epochs: int) -> DataFrame:
-    """The training mixture of ``documents``, by domain, language and source."""
+def mixed(documents: DataFrame, budget_share: float | None, max_epochs: int) -> DataFrame:
+    """The training mixture of ``documents``, by domain, language and source; without a ``budget_share``, every text is in it."""
     levels = {"domain": F.when(F.col("source").isin(CRAWLS), "crawl").otherwise("curated"), "lang": F.col("lang"), "source": F.col("source")}
     return mixture.mix_sources(documents, levels, MIXTURE, budget_share, max_epochs, seed=17)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.llm import packing, quality, queries, shingle_join, toxicity
 from cardlens.llm.common import stored
@@ -34,8 +34,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring sources to their target weights, using no document twice."""
-    return queries.mixed(docs, 0.8, 1).select(*docs.columns)
+    """Bring sources towards their target weights: every document stays, and those of short sources come up to three times."""
+    mixture = queries.mixed(docs, None, 3)
+    return mixture.select(*docs.columns, F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

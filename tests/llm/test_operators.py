@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardlens.llm import licenses, mixture, packing, quality, token_counts, toxicity, vector_join, vector_search, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -78,6 +79,17 @@ def test_mixture_takes_whole_epochs_and_a_beginning(spark, documents):
     assert mixture.mix_sources(documents.where("false"), levels, {}, 1.0).count() == 0
 
 
+def test_mixture_stage_keeps_every_document_and_repeats_short_sources(spark):
+    rows = spark.range(1300).select(
+        F.col("id").alias("doc_id"), F.lit("a b c d").alias("text"), F.lit("en").alias("lang"),
+        F.when(F.col("id") < 100, "src0").when(F.col("id") < 300, "src1").otherwise("src2").alias("source"))
+    copies = {(r["source"], r["n"]) for r in corpus_pipeline.mixed_sources(spark, rows, "").groupBy("source", "doc_id").agg(F.count("*").alias("n")).collect()}
+    assert copies == {("src0", 3), ("src1", 3), ("src2", 1)}
+    balanced = rows.where("doc_id < 300")
+    assert corpus_pipeline.mixed_sources(spark, balanced, "").count() == 300
+    assert corpus_pipeline.mixed_sources(spark, rows.where("false"), "").count() == 0
+
+
 def test_packing_is_an_exact_round_trip(documents):
     from tokenizers import Tokenizer
 
