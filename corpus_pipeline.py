@@ -28,9 +28,19 @@ def not_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    copies = stored(shingle_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each class of near copies: the first of those with the smallest doc_id.
+
+    A row whose doc_id is null stays only if no row of its class has one, and then
+    just the first. Texts without words are no copies of each other and all stay.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        copies = stored(shingle_join.near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "near-copies")
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    classes = shingle_join.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text")).select(F.col("doc_id").alias("__row"), "component_id")
+    first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "__row"))["__row"].alias("__row")
+    kept = stored(rows.select("__row", "doc_id").join(classes, "__row").groupBy("component_id").agg(first).select("__row"), "kept-rows")
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

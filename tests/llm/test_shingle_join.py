@@ -2,6 +2,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cardlens.llm.components import components
 from cardlens.llm.shingle_join import near_duplicates
 
@@ -51,6 +52,15 @@ def test_classes_match_all_pairs(spark):
     assert got == expected(rows)
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    """The texts are made up for the test."""
+    text, other, third = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(None, text), (4, text), (4, text), (9, text + " end"), (None, other), (None, other), (4, third), (5, None), (5, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in corpus_pipeline.one_of_near_copies(spark, table, "").collect()]
+    assert sorted(got, key=str) == sorted([(4, text), (None, other), (4, third), (5, None), (5, None)], key=str)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
