@@ -2,9 +2,11 @@
 
 Two searches run side by side: fixed phrases, counted wherever their words stand
 in a row, and license templates, matched as sets. The second is an exact
-set-similarity join of text lines with templates: tokens are ordered from the
-rarest in the corpus, and a line can only hold enough of a template if it has one
+set-similarity join of text blocks with templates: tokens are ordered from the
+rarest in the corpus, and a block can only hold enough of a template if it has one
 of the template's first tokens, is long enough and leaves enough tokens after it.
+A block is a line with as many words before and after it as the longest template
+has, so that statements are found wherever their lines break.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from cardlens.llm.common import stored
 #: A word: digits, ASCII letters and everything beyond ASCII.
 WORD = r"[a-z0-9A-Z\x{80}-\x{10FFFF}]"
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: A line break with all that stands between it and the next word, such as empty lines and comment signs.
+BREAK = rf"\n(?:{GAP})?"
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
@@ -29,7 +33,7 @@ TEMPLATES = {
     "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
     "mpl-2.0": "subject to the terms of the mozilla public license version 2 0",
 }
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a block must hold.
 CONTAINMENT = 0.9
 
 
@@ -46,25 +50,33 @@ def _holds_any(text: str, words: list[str]) -> Column:
     return reduce(Column.__or__, [F.lower(text).contains(w) for w in words])
 
 
-def _lines(documents: DataFrame, templates: dict[str, list[str]]) -> DataFrame:
-    """(doc_id, tokens) of each line that holds enough template words for some template."""
+def _blocks(documents: DataFrame, templates: dict[str, list[str]], reach: int) -> DataFrame:
+    """(doc_id, tokens) of each block that holds enough template words for some template; ``reach`` words around a line belong to it."""
     vocabulary = sorted({w for words in templates.values() for w in words})
     least = min(ceil(CONTAINMENT * len(words)) for words in templates.values())
-    # A line may lack some words of a template, so it has at least one of any larger number of them; long words are the rare ones.
+    # A statement may lack some words of a template, so it has at least one of any larger number of them; long words are the rare ones.
     needed = sorted({w for words in templates.values()
                      for w in sorted(words, key=lambda w: (-len(w), w))[:len(words) - ceil(CONTAINMENT * len(words)) + 1]})
-    line = (documents.where(_holds_any("text", needed))
-            .select("doc_id", F.explode(F.split("text", r"\n")).alias("line")).where(_holds_any("line", needed)))
-    tokens = F.array_intersect(F.split(F.lower("line"), GAP), F.array(*map(F.lit, vocabulary)))
-    return line.select("doc_id", tokens.alias("tokens")).where(F.size("tokens") >= least)
+    words = lambda lines: F.array_remove(F.split(F.array_join(lines, " "), GAP), "")
+
+    def block(line: Column, at: Column) -> Column:
+        start = F.greatest(F.lit(1), at + 1 - reach)
+        before = F.slice(F.reverse(words(F.slice("lines", start, at + 1 - start))), 1, reach)
+        after = F.slice(words(F.slice("lines", at + 2, reach)), 1, reach)
+        tokens = F.array_intersect(F.concat(before, words(F.array(line)), after), F.array(*map(F.lit, vocabulary)))
+        return F.when(reduce(Column.__or__, [line.contains(w) for w in needed]), tokens)
+
+    lines = documents.where(_holds_any("text", needed)).select("doc_id", F.split(F.lower("text"), BREAK).alias("lines"))
+    return lines.select("doc_id", F.explode(F.transform("lines", block)).alias("tokens")).where(F.size("tokens") >= least)
 
 
 def template_matches(documents: DataFrame, templates: dict[str, str] = TEMPLATES) -> DataFrame:
-    """(doc_id, label, containment) of each template that a line of a document contains, with the best line's share."""
+    """(doc_id, label, containment) of each template that a block of a document contains, with the best block's share."""
     spark = documents.sparkSession
     words = {label: sorted(set(text.split())) for label, text in templates.items()}
-    lines = stored(_lines(documents, words).withColumn("line_id", F.monotonically_increasing_id()), "license-lines")
-    counts = dict(lines.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())  # one row per template word at most
+    reach = max(len(text.split()) for text in templates.values())
+    blocks = stored(_blocks(documents, words, reach).withColumn("block_id", F.monotonically_increasing_id()), "license-blocks")
+    counts = dict(blocks.select(F.explode("tokens").alias("token")).groupBy("token").count().collect())  # one row per template word at most
     rank = {w: k for k, w in enumerate(sorted({w for x in words.values() for w in x}, key=lambda w: (counts.get(w, 0), w)))}
     prefixes = []
     for label, own in words.items():
@@ -73,8 +85,8 @@ def template_matches(documents: DataFrame, templates: dict[str, str] = TEMPLATES
     prefix = F.broadcast(spark.createDataFrame(prefixes, "token string, label string, left int, need int, template array<string>"))
     ranks = F.create_map(*[F.lit(x) for pair in rank.items() for x in pair])
     ordered = F.array_sort(F.transform("tokens", lambda w: F.struct(ranks[w].alias("rank"), w.alias("token"))))
-    found = (lines.select("doc_id", "line_id", "tokens", F.posexplode(ordered).alias("at", "entry"))
-             .select("doc_id", "line_id", "tokens", "at", F.col("entry.token").alias("token"))
+    found = (blocks.select("doc_id", "block_id", "tokens", F.posexplode(ordered).alias("at", "entry"))
+             .select("doc_id", "block_id", "tokens", "at", F.col("entry.token").alias("token"))
              .join(prefix, "token").where("size(tokens) >= need and least(left, size(tokens) - at) >= need")
              .withColumn("both", F.size(F.array_intersect("tokens", "template"))).where("both >= need"))
     return found.groupBy("doc_id", "label").agg(F.max(F.col("both") / F.size("template")).alias("containment"))

@@ -61,6 +61,15 @@ def test_license_statements(documents):
     assert licenses.license_scan(documents.where("false")).count() == 0
 
 
+def test_license_statements_across_line_breaks(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that"
+    mpl = "/* The contents are subject to the terms of the Mozilla Public\r\n *\r\n * License, Version 2.0. */"
+    narrow = "intro\n" + "\n".join("Released under the MIT License".split()) + "\nend"
+    apart = "Released under\n" + "some other words\n" * 9 + "the MIT license"
+    rows = spark.createDataFrame(list(enumerate([bsd, mpl, narrow, apart])), "doc_id long, text string")
+    assert {r["doc_id"]: r["labels"] for r in licenses.license_scan(rows).collect()} == {0: "bsd", 1: "mpl-2.0", 2: "mit", 3: ""}
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100)], "top string, leaf string, supply long")
     shares = {(r["top"], r["leaf"]): r["share"] for r in mixture.share_budget(leaves, ["top", "leaf"], {}, 120).collect()}
