@@ -9,7 +9,7 @@ trees and the isotonic calibration.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -109,35 +109,31 @@ class ToxicityModel:
     curve: IsotonicRegressionModel
 
 
-def _count_terms(only: np.ndarray | None) -> Callable:
-    """Number of texts that hold a term, for each task; of all terms or of those in ``only``."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in slices(batches):
-            terms, _, _, first = _terms(texts)
-            doc = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))[:, None]
-            keep = terms > 0 if only is None else _known(terms, only)
-            own = terms[keep]
-            _, once = np.unique(mix(own + (doc * np.uint64(0x9E3779B97F4A7C15) + np.zeros_like(terms))[keep]), return_index=True)
-            found, counts = np.unique(own[once], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["term", "n"])
-    return run
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of texts that hold a term, for each slice."""
+    for _, texts in slices(batches):
+        terms, _, _, first = _terms(texts)
+        doc = np.repeat(np.arange(len(texts), dtype=np.uint64), np.diff(first))[:, None]
+        keep = terms > 0
+        own = terms[keep]
+        _, once = np.unique(mix(own + (doc * np.uint64(0x9E3779B97F4A7C15) + np.zeros_like(terms))[keep]), return_index=True)
+        found, counts = np.unique(own[once], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts, pa.int64())], ["term", "n"])
 
 
 def find_terms(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Term hashes that mark toxic texts in (label, text): all, and the more frequent half. At most MAX_TERMS."""
     size = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = size.get(1.0, 0), size.get(0.0, 0)
-    count = lambda label, only: (rows.where(F.col("label") == label).select("text").mapInArrow(_count_terms(only), "term long, n long")
-                                 .groupBy("term").agg(F.sum("n").alias("n")))
-    frequent = (count(1.0, None).where(F.col("n") >= max(MIN_TEXTS, MIN_SHARE * toxic))
-                .orderBy(F.desc("n"), "term").limit(10 * MAX_TERMS).collect())
-    in_toxic = {r["term"]: r["n"] for r in frequent}
-    candidates = np.sort(np.array(list(in_toxic), np.int64).view(np.uint64))
-    in_clean = {r["term"]: r["n"] for r in count(0.0, candidates).collect()} if clean and len(candidates) else {}
-    lift = {t: n / max(toxic, 1) / ((in_clean.get(t, 0) + 0.5) / max(clean, 1)) for t, n in in_toxic.items()}
-    kept = sorted((t for t in lift if lift[t] >= min(MIN_LIFT, max(4, clean / 10))), key=lambda t: (-in_toxic[t] * np.log(lift[t]), t))[:MAX_TERMS]
-    as_hashes = lambda terms: np.sort(np.array(terms, np.int64).view(np.uint64))
-    often = sorted(kept, key=lambda t: (-in_toxic[t], t))[:(len(kept) + 1) // 2]
+    count = lambda label, name: (rows.where(F.col("label") == label).select("text").mapInArrow(_count_terms, "term long, n long")
+                                 .groupBy("term").agg(F.sum("n").alias(name)))
+    frequent = count(1.0, "n").where(F.col("n") >= max(MIN_TEXTS, MIN_SHARE * toxic))
+    lift = F.col("n") / max(toxic, 1) / ((F.coalesce("in_clean", F.lit(0)) + 0.5) / max(clean, 1))
+    kept = (frequent.join(count(0.0, "in_clean"), "term", "left").withColumn("lift", lift)
+            .where(F.col("lift") >= min(MIN_LIFT, max(4, clean / 10)))
+            .orderBy(F.desc(F.col("n") * F.log("lift")), "term").limit(MAX_TERMS).collect())
+    as_hashes = lambda found: np.sort(np.array([r["term"] for r in found], np.int64).view(np.uint64))
+    often = sorted(kept, key=lambda r: (-r["n"], r["term"]))[:(len(kept) + 1) // 2]
     return as_hashes(kept), as_hashes(often)
 
 

@@ -51,6 +51,15 @@ def test_classifiers_on_held_out_rows(documents, labelled, fit, score, label):
     assert nothing is None and score(documents.where("false"), nothing).count() == 0
 
 
+def test_lexicon_holds_rare_insults_among_many_common_words(spark, monkeypatch):
+    """The texts and the insult are made up."""
+    monkeypatch.setattr(toxicity, "MAX_TERMS", 3)
+    common = " ".join(f"w{k}" for k in range(50))
+    rows = spark.createDataFrame([(float(k % 2), common + (" zarfel" if k % 8 == 1 else "")) for k in range(160)], "label double, text string")
+    terms, often = toxicity.find_terms(rows)
+    assert len(terms) == 3 and len(often) == 2
+
+
 def test_license_statements(documents):
     found = {r["doc_id"]: r for r in licenses.license_scan(documents).collect()}
     assert len(found) == len(TEXTS)
