@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardlens.session import ensure_workers_import, scratch_dir
 
@@ -51,6 +51,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(documents: DataFrame) -> DataFrame:
+    """``documents`` with ``row``, a number that no other row has: doc_id, or a new one if that is null or repeated anywhere."""
+    whole = documents.schema["doc_id"].dataType.simpleString() in ("int", "bigint")
+    if whole and documents.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return documents.withColumn("row", F.col("doc_id").cast("long"))
+    return stored(documents.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit values so that any part of them serves as a hash."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

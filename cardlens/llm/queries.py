@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from cardlens.llm import licenses, mixture, packing, quality, shingle_join, token_counts, toxicity, vector_join, vector_search, warc
+from cardlens.llm import (filter_audit, licenses, mixture, packing, quality, repeated_passages, shingle_join, target_sampling,
+                          token_counts, toxicity, vector_join, vector_search, warc)
 from cardlens.session import scratch_dir
 
 
@@ -90,3 +91,19 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of every order they can run in."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without passages of 35 words or more that occur twice, as word counts and a digest of the text left."""
+    return (repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256")))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn for their likeness to the benchmark's texts; the others have no rank."""
+    return target_sampling.sample_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
