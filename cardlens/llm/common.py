@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardlens.session import ensure_workers_import, scratch_dir
 
 #: Bytes of text that a task works on at once; one longer text is taken alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 #: Rows in a batch that passes between Spark and Python.
 BATCH_ROWS = 1000
 #: Bytes that are hashed in one step.
-WINDOW = 1 << 20
+WINDOW = 1 << 18
 #: Largest table of ids (in rows) that is broadcast; a longer one is shuffled.
 BROADCAST_IDS = 1_000_000
 
@@ -51,12 +51,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def numbered(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``row``, a number that no other row has: doc_id, or a new one if that is null or repeated anywhere."""
-    whole = documents.schema["doc_id"].dataType.simpleString() in ("int", "bigint")
-    if whole and documents.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
-        return documents.withColumn("row", F.col("doc_id").cast("long"))
-    return stored(documents.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
+def has_unique_ids(rows: DataFrame, name: str) -> bool:
+    """Whether the column ``name`` holds whole numbers, none of them null or repeated."""
+    whole = rows.schema[name].dataType.simpleString() in ("int", "bigint")
+    return whole and rows.groupBy(name).count().where(f"{name} is null or count > 1").isEmpty()
+
+
+def numbered(rows: DataFrame, name: str = "doc_id") -> DataFrame:
+    """``rows`` with ``row``, a number that no other row has: the id ``name``, or a new one if ids are null or repeated anywhere."""
+    if has_unique_ids(rows, name):
+        return rows.withColumn("row", F.col(name).cast("long"))
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "numbered-rows")
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -29,7 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from cardlens.llm.common import BROADCAST_IDS, Texts, hash_spans, mix, prepare, slices, stored
+from cardlens.llm.common import BROADCAST_IDS, Texts, has_unique_ids, hash_spans, mix, numbered, prepare, slices, stored
 from cardlens.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -250,12 +250,25 @@ def _split(postings: DataFrame, groups: DataFrame) -> DataFrame:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """Class of near copies of every document.
 
-    ``documents`` needs doc_id (unique) and text; other columns are ignored.
+    ``documents`` needs doc_id and text; other columns are ignored.
     Words are runs of anything but ASCII white space, with A-Z lower-cased.
     Returns doc_id, n_shingles and component_id, the smallest doc_id that links
     reach. A text of one to four words is a single shingle. A null or empty text
-    has none and stands alone. An empty table gives an empty result.
+    has none and stands alone. Rows without doc_id or with a repeated one are compared
+    as documents of their own; the component_id is null if no row of a class has a doc_id.
+    An empty table gives an empty result.
     """
+    if has_unique_ids(documents, "doc_id"):
+        return _classes(documents)
+    rows = numbered(documents.select("doc_id", "text"))
+    classes = _classes(rows.select(F.col("row").alias("doc_id"), "text")).withColumnsRenamed({"doc_id": "row", "component_id": "class"})
+    named = stored(rows.select("row", "doc_id").join(classes, "row"), "named-classes")
+    smallest = named.groupBy("class").agg(F.min("doc_id").alias("component_id"))
+    return named.join(smallest, "class").select("doc_id", "n_shingles", "component_id")
+
+
+def _classes(documents: DataFrame) -> DataFrame:
+    """``near_duplicates`` of documents with unique ids."""
     spark = documents.sparkSession
     prepare(spark)
     documents = documents.select("doc_id", "text")

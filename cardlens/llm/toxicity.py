@@ -23,10 +23,12 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from cardlens.llm.common import IS_DIGIT, IS_LETTER, IS_UPPER, LOWER, Texts, hash_spans, mix, per_text, prepare, slices, stored
 from cardlens.llm.quality import labelled_sample
 
-#: Terms in a lexicon at most, and the least number and share of toxic texts that a term occurs in.
-MAX_TERMS, MIN_TEXTS, MIN_SHARE = 2000, 3, 0.01
+#: Toxic texts that a term occurs in at least.
+MIN_TEXTS = 3
 #: A term is this many times as frequent in toxic texts as in clean ones.
 MIN_LIFT = 30
+#: Least log-likelihood ratio of a term's counts: chance gives it to one term in ten thousand.
+SIGNIFICANT = 15.0
 #: Beginnings of words, in bytes, that can be terms.
 PREFIXES = (4, 5, 6)
 #: Distance in words up to which a term counts as addressed to somebody.
@@ -122,16 +124,18 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_terms(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Term hashes that mark toxic texts in (label, text): all, and the more frequent half. At most MAX_TERMS."""
+    """Term hashes that mark toxic texts in (label, text): all that pass the test of significance, and the more frequent half."""
     size = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     toxic, clean = size.get(1.0, 0), size.get(0.0, 0)
     count = lambda label, name: (rows.where(F.col("label") == label).select("text").mapInArrow(_count_terms, "term long, n long")
                                  .groupBy("term").agg(F.sum("n").alias(name)))
-    frequent = count(1.0, "n").where(F.col("n") >= max(MIN_TEXTS, MIN_SHARE * toxic))
+    frequent = count(1.0, "n").where(F.col("n") >= MIN_TEXTS)
     lift = F.col("n") / max(toxic, 1) / ((F.coalesce("in_clean", F.lit(0)) + 0.5) / max(clean, 1))
+    share, both = toxic / max(toxic + clean, 1), F.col("n") + F.coalesce("in_clean", F.lit(0))
+    in_clean = F.when(F.col("in_clean") > 0, F.col("in_clean") * F.log(F.col("in_clean") / (both * (1 - share)))).otherwise(0.0)
     kept = (frequent.join(count(0.0, "in_clean"), "term", "left").withColumn("lift", lift)
             .where(F.col("lift") >= min(MIN_LIFT, max(4, clean / 10)))
-            .orderBy(F.desc(F.col("n") * F.log("lift")), "term").limit(MAX_TERMS).collect())
+            .where(2 * (F.col("n") * F.log(F.col("n") / (both * share)) + in_clean) >= SIGNIFICANT).select("term", "n").collect())
     as_hashes = lambda found: np.sort(np.array([r["term"] for r in found], np.int64).view(np.uint64))
     often = sorted(kept, key=lambda r: (-r["n"], r["term"]))[:(len(kept) + 1) // 2]
     return as_hashes(kept), as_hashes(often)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from cardlens.llm.common import prepare, stored
 from cardlens.llm.components import Forest, components
-from cardlens.llm.vectors import as_binary, from_binary, usable
+from cardlens.llm.vectors import as_binary, from_binary, of_common_length, usable
 
 #: Vectors of a cell that one task holds; larger cells are split, and each part meets the whole cell.
 PART_ROWS = 4096
@@ -44,7 +44,12 @@ def _cells(pivots, radius: float) -> Callable:
             units = _unit(from_binary(batch.column("vector"))) if len(labels) else np.zeros((0, 1))
             at, cell, own = [], [], []
             for label in np.unique(labels):
-                rows, centres = np.flatnonzero(labels == label), pivots.value[int(label)]
+                rows, centres = np.flatnonzero(labels == label), pivots.value.get(int(label))
+                if centres is None:
+                    at.append(rows)
+                    cell.append(np.zeros(len(rows), np.int64))
+                    own.append(np.ones(len(rows), bool))
+                    continue
                 near = units[rows] @ centres.T
                 nearest = near.argmax(1)
                 between = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[nearest]
@@ -133,21 +138,23 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
 
     ``embeddings`` needs vec_id (unique), embedding and an integer label. Returns vec_id,
     n_links, component_id (the smallest vec_id reachable by links) and kept (whether
-    that is its own). A vector that is null, zero or has null or non-finite
-    components, or that has no label, has no links.
+    that is its own). A vector that is null, zero, of another length than most or has null
+    or non-finite components, or that has no label, has no links.
     """
     spark = embeddings.sparkSession
     prepare(spark)
     kinds = {c: embeddings.schema[c].dataType.simpleString() for c in ("vec_id", "label")}
-    vectors = stored(embeddings.select("vec_id", F.col("label").cast("long").alias("label"), "embedding").where("label is not null")
+    vectors = stored(of_common_length(embeddings).select("vec_id", F.col("label").cast("long").alias("label"), "embedding").where("label is not null")
                      .mapInArrow(_read, f"vec_id {kinds['vec_id']}, label long, vector binary"), "label-vectors")
     classes = stored(vectors.groupBy("label", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "distinct-vectors")
 
     sizes = classes.groupBy("label").agg(F.count("*").alias("n"))
     wanted = F.least(F.lit(MAX_PIVOTS), F.ceil(F.col("n") / PART_ROWS))
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
-    chosen = (classes.join(sizes, "label").where(draw < 2 * wanted / F.col("n")).select("label", "vector")
-              .union(classes.groupBy("label").agg(F.min_by("vector", "vec_id").alias("vector"))).distinct().collect())
+    # Labels of one cell need no pivot, so at most one row in PART_ROWS / 4 is sent to the driver.
+    split = classes.join(sizes.where(f"n > {PART_ROWS}"), "label")
+    chosen = (split.where(draw < 2 * wanted / F.col("n")).select("label", "vector")
+              .union(split.groupBy("label").agg(F.min_by("vector", "vec_id").alias("vector"))).distinct().collect())
     pivots: dict[int, np.ndarray] = {}
     for row in sorted(chosen):
         pivots.setdefault(row["label"], []).append(np.frombuffer(row["vector"]))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardlens.llm.common import prepare, stored
-from cardlens.llm.vectors import as_binary, from_binary, usable
+from cardlens.llm.vectors import as_binary, from_binary, of_common_length, usable
 
 #: Centroids of each half, the vectors they are fitted on at most, and the rounds of fitting.
 CENTROIDS, FIT_ROWS, ROUNDS = 64, 10_000, 12
@@ -116,14 +116,14 @@ def nearest_vectors(embeddings: DataFrame, is_query: Column, k: int = 20, visite
 
     ``embeddings`` needs vec_id (unique, long) and embedding. Returns query_id, rank
     (from 1), vec_id and score; ties go to the smaller vec_id, and a query isn't its
-    own neighbour. Null and zero vectors and those with null or non-finite
-    components take no part. The centroids are fitted on FIT_ROWS vectors at most,
+    own neighbour. Null and zero vectors, those of another length than most and those with
+    null or non-finite components take no part. The centroids are fitted on FIT_ROWS vectors at most,
     those with the smallest hash of vec_id; all vectors are indexed.
     """
     spark = embeddings.sparkSession
     prepare(spark)
     result = "query_id long, rank int, vec_id long, score double"
-    vectors = stored(embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), "embedding")
+    vectors = stored(of_common_length(embeddings).select(F.col("vec_id").cast("long").alias("vec_id"), F.coalesce(is_query, F.lit(False)).alias("is_query"), "embedding")
                      .mapInArrow(_read, "vec_id long, is_query boolean, vector binary"), "search-vectors")
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("vector").collect()
     if not sample:

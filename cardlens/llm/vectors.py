@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.sql import DataFrame, functions as F
+
+
+def of_common_length(embeddings: DataFrame) -> DataFrame:
+    """Rows whose embedding is as long as most are in the whole table; of equally common lengths, the largest."""
+    length = F.size("embedding")
+    most = embeddings.groupBy(length.alias("length")).count().where("length > 0").orderBy(F.desc("count"), F.desc("length")).first()
+    return embeddings.where(length == (most["length"] if most else -2))
 
 
 def usable(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers and the matrix of the vectors that can be compared.
+    """Row numbers and the matrix of the vectors, all of one length, that can be compared.
 
-    Left out are null, empty and zero vectors, those with null or non-finite
-    components, and those of another length than most.
+    Left out are zero vectors and those with null or non-finite components.
     """
-    sizes = pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    width = int(np.bincount(sizes[sizes > 0]).argmax()) if (sizes > 0).any() else 0
-    rows = np.flatnonzero((sizes == width) & (width > 0))
-    flat = column.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    matrix = flat.reshape(len(rows), width)
+    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+    matrix = flat.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
     good = np.isfinite(matrix).all(1) & (matrix != 0).any(1)
-    return rows[good], matrix[good]
+    return np.flatnonzero(good), matrix[good]
 
 
 def as_binary(matrix: np.ndarray) -> pa.Array:

@@ -1,12 +1,15 @@
 """Operators on small tables of rows made up for the tests: null, empty, repeated and odd texts, and no rows at all."""
 
 import os
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cardlens.llm.common import Texts, hash_spans
 from cardlens.llm import licenses, mixture, packing, quality, token_counts, toxicity, vector_join, vector_search, warc
 
 TOKENIZERS = os.environ.get("TOKENIZER_DIR", "")
@@ -51,13 +54,17 @@ def test_classifiers_on_held_out_rows(documents, labelled, fit, score, label):
     assert nothing is None and score(documents.where("false"), nothing).count() == 0
 
 
-def test_lexicon_holds_rare_insults_among_many_common_words(spark, monkeypatch):
-    """The texts and the insult are made up."""
-    monkeypatch.setattr(toxicity, "MAX_TERMS", 3)
+def test_lexicon_holds_all_rare_insults_among_many_common_words(spark):
+    """The texts and the insults are made up: 3000 of them, each in 1 of 200 toxic texts."""
     common = " ".join(f"w{k}" for k in range(50))
-    rows = spark.createDataFrame([(float(k % 2), common + (" zarfel" if k % 8 == 1 else "")) for k in range(160)], "label double, text string")
+    insults = lambda k: " ".join(f"{j:03}x" for j in range(k % 200 // 2 * 30, k % 200 // 2 * 30 + 30)) if k % 2 else ""
+    rows = spark.createDataFrame([(float(k % 2), f"{common} {insults(k)}") for k in range(4000)], "label double, text string")
     terms, often = toxicity.find_terms(rows)
-    assert len(terms) == 3 and len(often) == 2
+    spelled = pa.array([f"{j:03}x" for j in range(3000)])
+    wanted = Texts(spelled)
+    assert np.isin(hash_spans(wanted.data, wanted.offsets[:-1], wanted.offsets[1:]), terms).all() and len(often) == (len(terms) + 1) // 2
+    common = Texts(pa.array([f"w{k}" for k in range(50)]))
+    assert not np.isin(hash_spans(common.data, common.offsets[:-1], common.offsets[1:]), terms).any()
 
 
 def test_license_statements(documents):
@@ -79,6 +86,33 @@ def test_license_statements_across_line_breaks(spark):
     assert {r["doc_id"]: r["labels"] for r in licenses.license_scan(rows).collect()} == {0: "bsd", 1: "mpl-2.0", 2: "mit", 3: ""}
 
 
+def test_license_templates_match_a_search_of_all_windows(spark):
+    """Template words in random order among other words: the same labels as from every window of every text."""
+    random = np.random.default_rng(2)
+    words = sorted({w for t in licenses.TEMPLATES.values() for w in t.split()})
+    scattered = " ".join(f"{w} " + "filler " * 1500 for w in "released under the mit license".split())
+    texts = [None, "", scattered, "license " * 500]
+    for _ in range(150):
+        own = []
+        for _ in range(random.integers(1, 4)):
+            part = licenses.TEMPLATES[random.choice(list(licenses.TEMPLATES))].split()
+            for _ in range(random.integers(0, 12)):
+                part.insert(random.integers(0, len(part) + 1), str(random.choice(["other", str(random.choice(words))])))
+            own += part[random.integers(0, 2):] + ["x"] * int(random.integers(0, 30))
+        texts.append(str(random.choice([" ", "\n# ", ", "])).join(own))
+
+    def labels(text):
+        own = re.findall("[a-z0-9]+", (text or "").lower())
+        held = lambda t: max([0, *(len(set(t) & set(own[k:k + 2 * len(t)])) for k in range(len(own)))]) / len(set(t))
+        return {label for label, t in licenses.TEMPLATES.items() if held(t.split()) >= 0.9}
+
+    ids = [k // 2 or None for k in range(len(texts))]  # rows without an id and with the same one are documents of their own
+    found = licenses.license_scan(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")).collect()
+    base = set(licenses.PHRASES.values())
+    got = sorted((r["doc_id"] or 0, sorted(set(filter(None, r["labels"].split(","))) - base)) for r in found)
+    assert got == sorted((i or 0, sorted(labels(t))) for i, t in zip(ids, texts))
+
+
 def test_budget_goes_to_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "x", 10), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100)], "top string, leaf string, supply long")
     shares = {(r["top"], r["leaf"]): r["share"] for r in mixture.share_budget(leaves, ["top", "leaf"], {}, 120).collect()}
@@ -166,12 +200,27 @@ def test_archives_return_every_payload(spark, tmp_path):
     assert warc.read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_archives_of_odd_pages(spark, tmp_path):
+    """Null and repeated ids, one payload on most pages, and a very long page, made up for the test."""
+    long = "é<p>" * 1_000_000
+    pages = [(None, "u", "same"), (None, "u", "only here"), (None, "u", "twice"), (None, "u", "twice"), (2, "u", "same"), (2, "u", "same"), (7, "u", long), (8, "u", long)]
+    pages += [(k, "u", "same") for k in range(10, 500)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("digest", F.lit("clashing name")).repartition(4)
+    warc.write_archives(table, str(tmp_path / "odd"), "2026-01-01T00:00:00Z")
+    found = [tuple(r) for r in warc.resolve_revisits(warc.read_archives(spark, str(tmp_path / "odd"))).select("page_id", "payload_bytes", "record_type", "refers_to").collect()]
+    expected = [(None, 4, "revisit", 2), (None, 9, "response", None), (None, 5, "response", None), (None, 5, "response", None), (2, 4, "response", None), (2, 4, "response", None),
+                (7, 5_000_000, "response", None), (8, 5_000_000, "revisit", 7)] + [(k, 4, "revisit", 2) for k in range(10, 500)]
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(found, key=key) == sorted(expected, key=key)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     random = np.random.default_rng(5)
     rows = [(k, v.tolist(), int(k % 2)) for k, v in enumerate(random.normal(size=(300, 8)))]
     rows += [(300 + k, rows[k][1], rows[k][2]) for k in range(20)]
     rows += [(400, None, 0), (401, [0.0] * 8, 0), (402, [float("nan")] + [1.0] * 7, 0), (403, [None] + [1.0] * 7, 1), (404, [1.0] * 8, None)]
+    rows += [(405 + k, [1.0] * 9, k % 2) for k in range(30)]  # of another length than most
     return spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int").cache()
 
 
@@ -183,7 +232,7 @@ def test_vector_links_match_all_pairs(vectors):
     linked = (units @ units.T >= 0.8) & (labels[:, None] == labels) & ~np.eye(len(rows), dtype=bool)
     found = {r["vec_id"]: r for r in vector_join.near_duplicate_vectors(vectors, 0.8).collect()}
     assert [found[r["vec_id"]]["n_links"] for r in rows] == linked.sum(1).tolist()
-    assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(400, 405))
+    assert all(found[k]["n_links"] == 0 and found[k]["kept"] for k in range(400, 435))
     assert all(found[rows[a]["vec_id"]]["component_id"] == found[rows[b]["vec_id"]]["component_id"] for a, b in zip(*np.nonzero(linked)))
     assert vector_join.near_duplicate_vectors(vectors.where("false")).count() == 0
 
@@ -196,3 +245,11 @@ def test_search_of_all_cells_is_exact(vectors):
             best = sorted((-float((rows[v] * rows[query]).sum()), v) for v in rows if v != query)[:5]
             assert [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == query] == [v for _, v in best]
     assert vector_search.nearest_vectors(vectors.where("false"), F.lit(True)).count() == 0
+    assert not {r["vec_id"] for r in found} & set(range(405, 435))
+
+
+def test_default_search_finds_nine_in_ten(spark, sf001):
+    table = spark.read.parquet(f"{sf001}/embeddings.parquet")
+    search = lambda **options: {(r["query_id"], r["vec_id"]) for r in vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, **options).collect()}
+    exact = search(visited=1.0)
+    assert len(exact & search()) >= 0.9 * len(exact) > 0

@@ -69,3 +69,11 @@ def test_components_of_chain_star_and_repeated_links(spark):
     links = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(20, 40)] + [(20, 7), (9, 9)]
     got = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
     assert got == {k: 100 for k in range(100, 161)} | {k: 7 for k in [7, *range(20, 40)]}
+
+
+def test_rows_without_id_or_with_the_same_one_are_compared(spark):
+    """The texts are made up for the test."""
+    text, other, third = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(None, text), (4, text + " end"), (4, third), (9, text), (None, other), (None, other + " end"), (5, None)]
+    got = [tuple(r) for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted([(None, 26, 4), (4, 27, 4), (4, 26, 4), (9, 26, 4), (None, 26, None), (None, 27, None), (5, 0, 5)], key=str)
