@@ -23,7 +23,7 @@ from cardlens.operators import embed as emb
 from cardlens.operators import extract as ex
 from cardlens.operators import lookup as lk
 from cardlens.operators.augment import dense_index
-from cardlens.session import ensure_workers_import
+from cardlens.session import ensure_workers_import, stored
 from cardlens.sources.files import latest_per_slug
 from cardlens.sources.tables import read_table, transactions
 
@@ -106,6 +106,15 @@ def batch_enrichment(spark: SparkSession, tables_dir: str, responder: Callable |
     return call_model(build_prompts(names, context), responder).withColumn("responded_at", F.localtimestamp())
 
 
+def answered_merchants(responses: DataFrame) -> DataFrame:
+    """The attributes of every merchant that was asked for, from the latest answer, with its ``slug`` and a description, ``text``."""
+    attrs = stored(ex.merchant_attributes(ex.repair_json_records(ex.extract_json_block(responses)), responses), "merchant-attributes")
+    described = ex.merchant_descriptions(attrs).select("response_id", "text")
+    answered = responses.dropDuplicates(["response_id"]).select("response_id", "responded_at")
+    latest = latest_per_slug(attrs.join(answered, "response_id").withColumn("slug", merchant_slug("asked_name")))
+    return latest.join(described, "response_id")
+
+
 def enrich_catalog(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """``catalog`` plus a row per answered merchant that it lacks, from the latest answer.
 
@@ -113,12 +122,8 @@ def enrich_catalog(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     description is encoded into ``description_embedding``, a column of its own: the
     catalog's ``embedding`` comes from another encoder, and vectors of different
     encoders can't be compared."""
-    attrs = ex.merchant_attributes(ex.repair_json_records(ex.extract_json_block(responses)), responses)
-    described = ex.merchant_descriptions(attrs).select("response_id", "text")
-    answered = responses.dropDuplicates(["response_id"]).select("response_id", "responded_at")
-    latest = latest_per_slug(attrs.join(answered, "response_id").withColumn("slug", merchant_slug("asked_name")))
     known = catalog.select(merchant_slug("merchant_name").alias("slug"))
-    new = latest.join(known, "slug", "left_anti").join(described, "response_id")
+    new = answered_merchants(responses).join(known, "slug", "left_anti")
     new = dense_index(emb.embed_text(new, "text", "description_embedding"), [], ["slug"], out="_i")
     last = catalog.agg(F.max("catalog_id")).first()[0] or 0
     added = new.select(

@@ -345,6 +345,12 @@ def lookalike_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookalike.lookalike_transactions(transactions(spark, tables_dir), matches)
 
 
+def lookalikes_for_new_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog look-alikes of the merchants that only stored model answers describe."""
+    return lookalike.new_merchant_matches(read_table(spark, tables_dir, "merchant_responses"),
+                                          read_table(spark, tables_dir, "merchant_catalog"))
+
+
 def lookalike_augmentation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lookalike.lookalike_augmentation(spark, tables_dir)
 

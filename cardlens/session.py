@@ -76,7 +76,7 @@ _SHIPPED: set = set()
 
 
 def ensure_workers_import(spark: SparkSession) -> None:
-    """Make ``cardlens`` importable by Python workers of a local session.
+    """Make ``cardlens`` importable by Python workers of a local session, and let each use one core.
 
     Jobs that run NumPy inside tasks pickle functions of this package by
     reference. On a cluster the package is installed on the executors; in local
@@ -84,6 +84,8 @@ def ensure_workers_import(spark: SparkSession) -> None:
     package is zipped once per session and added with ``addPyFile``.
     """
     sc = spark.sparkContext
+    # Tasks fill all cores already. Matrix products with threads of their own only get in each other's way.
+    sc.environment.setdefault("OMP_NUM_THREADS", "1")
     if not sc.master.startswith("local") or sc.applicationId in _SHIPPED:
         return
     import zipfile
