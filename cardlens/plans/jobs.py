@@ -209,7 +209,7 @@ def keyed_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     if first is not None:
         one = rows.filter(F.col("slug") == first["slug"])
         files.write_keyed(one, out, only_keys=True)
-    back = files.read_keyed(spark, out)
+    back = files.read_keyed(spark, out, schema=rows.schema)
     return back.select("slug", "request_id", "merchant_name", "n_synthetic",
                        "oversample_factor", "requested_at")
 

@@ -2,8 +2,8 @@
 
 Request files are read as a stream; each micro-batch answers the request names
 not answered by an earlier batch (looked up by name in the match store) and
-writes their matches into the store, one folder per slug and batch, so names that
-share a slug never replace each other. A retried batch ignores and then replaces
+writes their matches into the store, bucketed by slug and with a folder for each
+batch, so names that share a slug never replace each other. A retried batch ignores and then replaces
 its own earlier output, so restarts give the same final rows.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cardlens import schemas
 from cardlens.functions.columns import merchant_slug
 from cardlens.plans.lookalike import STORE_SCHEMA, name_key, request_matches
+from cardlens.sources import files
 from cardlens.streaming.ingest import _table_exists
 
 MATCH_COLUMNS = ["query_name", "rank", "matched_catalog_id", "matched_name", "persona", "score"]
@@ -42,8 +43,8 @@ def stream_lookalike_requests(spark: SparkSession, landing_dir: str, catalog: Da
                    .withColumn("slug", merchant_slug("query_name"))
                    .withColumn("answer_batch", F.lit(int(batch_id))))
         matches = matches.checkpoint(eager=True)
-        (matches.repartition("slug").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("slug", "answer_batch").parquet(store))
+        (files.bucketed(matches, "slug").write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "answer_batch").parquet(store))
 
     query = (reader.parquet(landing_dir).writeStream.foreachBatch(process)
              .option("checkpointLocation", checkpoint_path)

@@ -1,6 +1,7 @@
 """Round trips through files and keyed stores."""
 
 import json
+import os
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -76,6 +77,25 @@ def test_keyed_store_one_slug(spark, sf001, tmp_path):
     assert files.read_keyed(spark, path).filter(F.col("slug") != slug).count() == before
 
 
+def test_keyed_store_returns_slugs_of_any_kind(spark, tmp_path):
+    """Slugs made up for the test: digits only, very long, with signs that folder names can't hold, empty and null."""
+    slugs = ["007", "7", "2026-01-01", "true", "x" * 5000, "a/b=c%:?", "", None, "É"] + [f"s{k}" for k in range(300)] + ["hot"] * 2000
+    rows = spark.createDataFrame(list(enumerate(slugs)), "request_id long, slug string")
+    path = str(tmp_path / "odd")
+    files.write_keyed(rows, path)
+    assert _multiset(files.read_keyed(spark, path)) == _multiset(rows)
+    for slug in ("007", "x" * 5000, "a/b=c%:?", "", "hot"):
+        assert _multiset(files.read_keyed(spark, path, value=slug)) == _multiset(rows.where(F.col("slug") == slug))
+    assert len([f for f in os.listdir(path) if f.startswith("bucket=")]) <= files.BUCKETS
+    one = files.read_keyed(spark, path, value="007")
+    assert "PartitionFilters: [isnotnull(bucket" in one._jdf.queryExecution().toString()
+
+    changed = spark.createDataFrame([(-1, "007"), (-2, None), (-3, "new")], "request_id long, slug string")
+    files.write_keyed(changed, path, only_keys=True)
+    expected = rows.where("slug is not null and slug <> '007'").union(changed)
+    assert _multiset(files.read_keyed(spark, path)) == _multiset(expected)
+
+
 def test_keyed_output_job(spark, sf001):
     out = jobs.keyed_output(spark, sf001)
     req = read_table(spark, sf001, "merchant_requests")
