@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardlens import schemas
 from cardlens.functions import columns as fc
+from cardlens.operators import activity
 from cardlens.operators import augment as aug
 from cardlens.operators import embed as emb
 from cardlens.operators import extract as ex
@@ -199,6 +200,20 @@ def json_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.json_lines(tx, "network_transaction_id")
 
 
+def active_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active customers of merchants, issuers and acquirers over 1, 7 and 30 days, from stored daily summaries.
+
+    The feed's last day of arrival comes as an update: it renews only the days that its messages belong to."""
+    columns = [*[f"{t}_id" for t in activity.ENTITY_TYPES], "customer_id", "transaction_timestamp", "received_at"]
+    txns = stored(transactions(spark, tables_dir).select(*columns), "activity-transactions")
+    path = scratch_dir(spark, "daily-activity")
+    last = txns.agg(F.max(F.to_date("received_at"))).first()[0]
+    arrived = F.to_date("received_at") < F.lit(last)
+    activity.write_summaries(txns.where(arrived), path)
+    activity.write_summaries(txns, path, txns.where(~arrived).select(F.to_date("transaction_timestamp").alias("day")).distinct())
+    return activity.active_customers(spark, path)
+
+
 def keyed_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests stored per merchant slug; one slug is then rewritten alone."""
     req = read_table(spark, tables_dir, "merchant_requests")
