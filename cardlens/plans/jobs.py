@@ -18,8 +18,10 @@ from cardlens.operators import augment as aug
 from cardlens.operators import embed as emb
 from cardlens.operators import extract as ex
 from cardlens.operators import features as feat
+from cardlens.operators import history
 from cardlens.operators import kmeans as km
 from cardlens.operators import lookup as lk
+from cardlens.operators import names
 from cardlens.operators import quantiles as qt
 from cardlens.operators import scoring as sc
 from cardlens.operators import similarity as sim
@@ -214,6 +216,11 @@ def active_customers_by_period(spark: SparkSession, tables_dir: str) -> DataFram
     return activity.active_customers(spark, path)
 
 
+def transaction_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and merchant history of every transaction, as known when it happened."""
+    return history.history_features(stored(transactions(spark, tables_dir).select(*history.INPUT_COLUMNS), "history-input"))
+
+
 def keyed_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests stored per merchant slug; one slug is then rewritten alone."""
     req = read_table(spark, tables_dir, "merchant_requests")
@@ -264,6 +271,16 @@ def merchant_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
                               read_table(spark, tables_dir, "merchant_catalog"))
 
 
+def resolve_merchant_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every spelling of a merchant name in transactions and requests, with its catalog merchant and how often it occurs."""
+    spelled = (transactions(spark, tables_dir).select("merchant_name", F.lit(1).alias("t"), F.lit(0).alias("r"))
+               .unionByName(read_table(spark, tables_dir, "merchant_requests").select("merchant_name", F.lit(0).alias("t"), F.lit(1).alias("r")))
+               .where("merchant_name is not null").groupBy("merchant_name")
+               .agg(F.sum("t").alias("transactions"), F.sum("r").alias("requests")))
+    resolved = names.resolve_names(stored(spelled, "merchant-spellings"), read_table(spark, tables_dir, "merchant_catalog"))
+    return resolved.select("merchant_name", "catalog_id", "catalog_name", "similarity", "transactions", "requests")
+
+
 def pending_merchants(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.pending_merchants(read_table(spark, tables_dir, "merchant_requests"),
                                 read_table(spark, tables_dir, "merchant_catalog"),
