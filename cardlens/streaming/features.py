@@ -1,14 +1,11 @@
 """Customer features kept current as transactions stream in.
 
-Each micro-batch ingests its new unique messages (as the feed stream does; the
-ones quarantined for a missing merchant, issuer or acquirer still count here),
-aggregates them per customer into mergeable partial sums -- counts, sums, and a
-24-slot hour histogram -- and merges those into the state table: customers the
-batch touches get old + new partials, the others are copied unchanged. The
-state is written as version ``batch_id + 1`` computed from version
-``batch_id``, so a retried batch reproduces the same version. Features are
-derived from the partials: the result equals the batch job over the same
-input, duplicates counted once.
+Spark keeps the state: the ids it has seen, and each customer's counts, sums and
+24-slot hour histogram. Every batch brings the features of just the customers whose
+state it changed, and they are added to the feature table as a partition of that
+batch. The newest row of a customer counts. A batch that runs again after a failure
+replaces its own partition, so the table equals the batch job over the same input,
+duplicates counted once.
 """
 
 from __future__ import annotations
@@ -18,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cardlens import schemas
 from cardlens.functions.columns import hour_of
-from cardlens.sources import files
-from cardlens.streaming.ingest import first_seen_messages, ingest_batch
+from cardlens.streaming.ingest import table_exists
 
-PARTIAL_COLUMNS = ["n", "amt_sum", "amt_cnt", "declined", "fraud_sum", "fraud_cnt"] + \
-    [f"h{i}" for i in range(24)]
+INPUT_COLUMNS = ["network_transaction_id", "customer_id", "transaction_amount", "authorization_decision", "fraud_score",
+                 "transaction_timestamp"]
+#: Keeps the state on the executors' disks, out of their heap.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def customer_partials(txns: DataFrame) -> DataFrame:
@@ -37,21 +35,6 @@ def customer_partials(txns: DataFrame) -> DataFrame:
         *[F.count_if(hour == i).alias(f"h{i}") for i in range(24)])
 
 
-def merge_partials(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    if old is None:
-        return delta
-    joined = old.alias("o").join(delta.alias("d"), "customer_id", "full_outer")
-    cols = []
-    for c in PARTIAL_COLUMNS:
-        o, d = F.col(f"o.{c}"), F.col(f"d.{c}")
-        if c in ("amt_sum", "fraud_sum"):
-            merged = F.when(o.isNull(), d).when(d.isNull(), o).otherwise(o + d)
-        else:
-            merged = F.coalesce(o, F.lit(0)) + F.coalesce(d, F.lit(0))
-        cols.append(merged.alias(c))
-    return joined.select("customer_id", *cols)
-
-
 def features_from_partials(state: DataFrame) -> DataFrame:
     hours = F.array(*[F.struct((-F.col(f"h{i}")).alias("neg"), F.lit(i).alias("hour"))
                       for i in range(24)])
@@ -67,55 +50,38 @@ def features_from_partials(state: DataFrame) -> DataFrame:
         F.array_min(hours)["hour"].cast("int").alias("peak_hour"))
 
 
-def stream_customer_features(spark: SparkSession, landing_dir: str, table_path: str,
-                             quarantine_path: str, state_root: str, checkpoint_path: str,
+def current_features(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest row of every customer in the feature table."""
+    rows = spark.read.parquet(table_path)
+    columns = [c for c in rows.columns if c not in ("customer_id", "batch")]
+    newest = rows.groupBy("customer_id").agg(F.max_by(F.struct(*columns), "batch").alias("row"))
+    return newest.select("customer_id", "row.*")
+
+
+def stream_customer_features(spark: SparkSession, landing_dir: str, table_path: str, checkpoint_path: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Process every file now in ``landing_dir`` and return the current features."""
-    from cardlens.session import checkpoint_root
+    """Process every new file in ``landing_dir`` and return the current features.
 
-    checkpoint_root(spark)
+    Ids are kept for good, as a copy of a message may come at any time later.
+    """
     reader = spark.readStream.schema(schemas.CARD_TXNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        # Features count every message once, also those the table quarantines
-        # for a missing merchant, issuer or acquirer; found before this batch
-        # writes, and materialized because the lookup reads those tables.
-        new = first_seen_messages(spark, batch, table_path, quarantine_path,
-                                  batch_id).checkpoint(eager=True)
-        ingest_batch(spark, batch, batch_id, table_path, quarantine_path)
-        prev = f"{state_root.rstrip('/')}/v={batch_id:012d}"
-        old = spark.read.parquet(prev) if batch_id > 0 and _exists(spark, prev) else None
-        if old is None and batch_id > 0:
-            old = _latest_before(spark, state_root, batch_id)
-        state = merge_partials(old, customer_partials(new))
-        files.write_version(state, state_root, batch_id + 1)
-
-    query = (reader.parquet(landing_dir).writeStream.foreachBatch(process)
-             .option("checkpointLocation", checkpoint_path)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    latest = files.latest_version(spark, state_root)
-    if latest is None:
-        return features_from_partials(customer_partials(
-            spark.createDataFrame([], schemas.CARD_TXNS)))
-    return features_from_partials(spark.read.parquet(latest))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))
-
-
-def _latest_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """Newest complete state version at or below ``batch_id`` (batches that added
-    nothing still write a version, so this is normally version ``batch_id``)."""
-    for v in range(batch_id, 0, -1):
-        path = f"{root.rstrip('/')}/v={v:012d}"
-        if _exists(spark, path):
-            return spark.read.parquet(path)
-    return None
-
+    messages = reader.parquet(landing_dir).select(*INPUT_COLUMNS).dropDuplicates(["network_transaction_id"])
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        (changed.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(table_path))
+
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, STATE_STORE)
+    try:
+        query = (features_from_partials(customer_partials(messages)).writeStream.outputMode("update").foreachBatch(upsert)
+                 .option("checkpointLocation", checkpoint_path).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(provider, before)
+    if not table_exists(spark, table_path):  # nothing has arrived yet
+        return features_from_partials(customer_partials(spark.createDataFrame([], schemas.CARD_TXNS)))
+    return current_features(spark, table_path)

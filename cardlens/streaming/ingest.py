@@ -26,7 +26,7 @@ from cardlens.sources import ingest
 from cardlens.sources.tables import earliest_per_id
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
+def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds any data folder or file (partitioned tables
     written with dynamic overwrite carry no _SUCCESS marker at their root)."""
     jvm = spark.sparkContext._jvm
@@ -46,7 +46,7 @@ def new_unique_rows(spark: SparkSession, batch: DataFrame, table_path: str,
                    .withColumnRenamed("_reason", "quarantine_reason"))
     clean = earliest_per_id(tagged.filter(F.col("_reason").isNull()).drop("_reason")) \
         .withColumn("txn_date", F.to_date("transaction_timestamp"))
-    if _table_exists(spark, table_path):
+    if table_exists(spark, table_path):
         dates = clean.select("txn_date").distinct()
         seen = (spark.read.parquet(table_path)
                 .filter(F.col("ingest_batch") < batch_id)
@@ -56,24 +56,6 @@ def new_unique_rows(spark: SparkSession, batch: DataFrame, table_path: str,
     return clean.drop("txn_date").select(*schemas.CARD_TXNS_COLUMNS), quarantined
 
 
-def first_seen_messages(spark: SparkSession, batch: DataFrame, table_path: str,
-                        quarantine_path: str, batch_id: int) -> DataFrame:
-    """One row per id not seen by an earlier batch (clean or quarantined), the
-    first arrival -- the messages a per-message aggregate must count once."""
-    first = earliest_per_id(batch).withColumn("txn_date", F.to_date("transaction_timestamp"))
-    if _table_exists(spark, table_path):
-        dates = first.select("txn_date").distinct()
-        seen = (spark.read.parquet(table_path).filter(F.col("ingest_batch") < batch_id)
-                .join(F.broadcast(dates), "txn_date", "left_semi")
-                .select("network_transaction_id", "txn_date"))
-        first = first.join(seen, ["network_transaction_id", "txn_date"], "left_anti")
-    if _table_exists(spark, quarantine_path):
-        seen_q = (spark.read.parquet(quarantine_path).filter(F.col("ingest_batch") < batch_id)
-                  .select("network_transaction_id").distinct())
-        first = first.join(seen_q, "network_transaction_id", "left_anti")
-    return first.select(*schemas.CARD_TXNS_COLUMNS)
-
-
 def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str,
                  quarantine_path: str) -> DataFrame:
     """Process one micro-batch; returns the rows it added (materialized)."""

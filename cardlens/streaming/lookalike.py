@@ -16,7 +16,7 @@ from cardlens import schemas
 from cardlens.functions.columns import merchant_slug
 from cardlens.plans.lookalike import STORE_SCHEMA, name_key, request_matches
 from cardlens.sources import files
-from cardlens.streaming.ingest import _table_exists
+from cardlens.streaming.ingest import table_exists
 
 MATCH_COLUMNS = ["query_name", "rank", "matched_catalog_id", "matched_name", "persona", "score"]
 
@@ -35,7 +35,7 @@ def stream_lookalike_requests(spark: SparkSession, landing_dir: str, catalog: Da
 
     def process(batch: DataFrame, batch_id: int) -> None:
         requests = batch.withColumn("query_name", name_key("merchant_name"))
-        if _table_exists(spark, store):
+        if table_exists(spark, store):
             done = (stored.load(store).filter(F.col("answer_batch") < batch_id)
                     .select("query_name").distinct())
             requests = requests.join(done, "query_name", "left_anti")
@@ -50,7 +50,7 @@ def stream_lookalike_requests(spark: SparkSession, landing_dir: str, catalog: Da
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not _table_exists(spark, store):
+    if not table_exists(spark, store):
         return spark.createDataFrame([], "query_name string, rank int, matched_catalog_id bigint, "
                                          "matched_name string, persona string, score double")
     return stored.load(store).select(*MATCH_COLUMNS)

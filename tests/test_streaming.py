@@ -57,7 +57,7 @@ def test_incremental_features_match_batch(spark, odd, tmp_path):
     feed = read_table(spark, odd, "card_txns")
     landing = str(tmp_path / "landing")
     staged, parts = _land(feed, "received_at", landing, 4)
-    args = (str(tmp_path / "t"), str(tmp_path / "q"), str(tmp_path / "s"), str(tmp_path / "c"))
+    args = (str(tmp_path / "features"), str(tmp_path / "c"))
     _deliver(staged, landing, parts[:2])
     stream_customer_features(spark, landing, *args, max_files_per_trigger=1)
     _deliver(staged, landing, parts[2:])
@@ -75,6 +75,23 @@ def test_incremental_features_match_batch(spark, odd, tmp_path):
                 assert math.isclose(g[c], w[c], rel_tol=1e-9, abs_tol=1e-9)
 
 
+def test_batch_writes_only_the_customers_it_changes(spark, odd, tmp_path):
+    feed = read_table(spark, odd, "card_txns").where("customer_id is not null")
+    one = feed.where(F.col("customer_id") == feed.agg(F.min("customer_id")).first()[0])
+    landing = str(tmp_path / "landing")
+    args = (str(tmp_path / "features"), str(tmp_path / "c"))
+    feed.limit(0).write.parquet(landing)
+    assert stream_customer_features(spark, landing, *args).isEmpty()
+    feed.write.mode("append").parquet(landing)
+    first = _rows(stream_customer_features(spark, landing, *args), ["customer_id", "transaction_count"])
+    later = one.limit(1).withColumn("network_transaction_id", F.lit("made up for this test"))
+    later.unionByName(later).write.mode("append").parquet(landing)
+    second = _rows(stream_customer_features(spark, landing, *args), ["customer_id", "transaction_count"])
+    assert second == [(first[0][0], first[0][1] + 1), *first[1:]]
+    written = spark.read.parquet(args[0])
+    assert written.where(F.col("batch") == written.agg(F.max("batch")).first()[0]).count() == 1
+
+
 def test_stream_lookalike_matches_batch(spark, sf001, tmp_path):
     reqs = read_table(spark, sf001, "merchant_requests")
     cat = read_table(spark, sf001, "merchant_catalog")
