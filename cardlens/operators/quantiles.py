@@ -2,15 +2,12 @@
 
 ``exact_quantiles`` computes linearly interpolated quantiles (the definition
 ``x[floor(h)] + (h - floor(h)) * (x[ceil(h)] - x[floor(h)])`` with
-``h = q * (m - 1)``) without gathering a feature's values into one task: the
-long table is range-partitioned and sorted by (group, value), every row gets
-its rank from per-partition offsets, and only the two order statistics each
-quantile needs are kept. The offsets table has one row per (partition, group),
-so its size is bounded by the partition count times the number of groups.
-
-``approx_quantiles`` uses Spark's Greenwald-Khanna sketch
-(``percentile_approx``), whose memory is fixed by the accuracy, for
-populations too large to sort.
+``h = q * (m - 1)``). For large groups it doesn't sort or gather their values: a
+sketch tells between which two values each quantile lies, and only the values
+between them, less than a thousandth of the group, are ranked.
+
+``approx_quantiles`` takes the values of the sketch as they are. Its memory is
+fixed by the accuracy.
 """
 
 from __future__ import annotations
@@ -19,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlens.operators.features import ENTITIES, numeric_feature_columns
+from cardlens.session import stored
 
 # Probabilities the segment naming rules compare cluster means against.
 NAMING_PROBABILITIES = [0.25, 0.5, 0.55, 0.6, 0.75, 0.78]
@@ -47,8 +45,7 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], probs: list[float
 
     Nulls are skipped; a group whose values are all null gets null. Groups are
     first measured: when the largest holds at most ``in_memory_limit`` values,
-    Spark's exact ``percentile`` aggregate is used; otherwise the values are
-    ranked by a distributed sort.
+    Spark's exact ``percentile`` aggregate is used; otherwise ``narrowed_quantiles``.
     """
     largest = (long_df.filter(F.col(value_col).isNotNull()).groupBy(*group_cols)
                .agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]) or 0
@@ -60,53 +57,46 @@ def exact_quantiles(long_df: DataFrame, group_cols: list[str], probs: list[float
         return (agg.select(*group_cols, "_vals", idx)
                 .select(*group_cols, F.element_at(qarr, F.col("_i")).alias("q"),
                         F.element_at(F.col("_vals"), F.col("_i")).alias("value")))
-    return sorted_quantiles(long_df, group_cols, probs, value_col)
-
-
-def sorted_quantiles(long_df: DataFrame, group_cols: list[str], probs: list[float],
-                     value_col: str = "value") -> DataFrame:
-    """Exact interpolated quantiles by a distributed sort and per-partition ranks."""
-    vals = long_df.select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    present = vals.filter(F.col("_v").isNotNull())
-
-    # Sort all groups at once; a monotonically increasing id then encodes
-    # (partition, position) and stays in sort order within each partition.
-    ranked = (present.repartitionByRange(*[F.col(c) for c in group_cols], F.col("_v"))
-              .sortWithinPartitions(*group_cols, "_v")
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_pid", F.shiftright(F.col("_mid"), 33)))
-    # Cached so that both uses below see one range partitioning.
-    ranked = ranked.persist()
-    # Per (group, partition): how many rows, and where the group starts there.
-    blocks = ranked.groupBy(*group_cols, "_pid").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_mid").alias("_first"))
-    w = Window.partitionBy(*group_cols).orderBy("_pid")
-    blocks = (blocks
-              .withColumn("_before", F.coalesce(
-                  F.sum("_cnt").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-              .withColumn("_m", F.sum("_cnt").over(Window.partitionBy(*group_cols))))
-    # Targets: the lower and upper order statistic of every quantile.
-    qs = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("q")
-    targets = (blocks.select(*group_cols, "_m").distinct().select("*", qs)
-               .withColumn("_h", F.col("q") * (F.col("_m") - 1))
-               .withColumn("_lo", F.floor("_h").cast("long"))
-               .withColumn("_hi", F.ceil("_h").cast("long")))
-    needed = (targets.select(*group_cols, F.explode(F.array("_lo", "_hi")).alias("_rank"))
-              .distinct())
-    with_rank = (ranked.join(F.broadcast(blocks.select(*group_cols, "_pid", "_before", "_first")),
-                             [*group_cols, "_pid"])
-                 .withColumn("_rank", F.col("_before") + F.col("_mid") - F.col("_first")))
-    picked = with_rank.join(F.broadcast(needed), [*group_cols, "_rank"], "left_semi") \
-        .select(*group_cols, "_rank", "_v")
-    lo = picked.withColumnRenamed("_rank", "_lo").withColumnRenamed("_v", "_xlo")
-    hi = picked.withColumnRenamed("_rank", "_hi").withColumnRenamed("_v", "_xhi")
-    res = (targets.join(lo, [*group_cols, "_lo"]).join(hi, [*group_cols, "_hi"])
-           .withColumn("value", F.col("_xlo") + (F.col("_h") - F.col("_lo"))
-                       * (F.col("_xhi") - F.col("_xlo")))
-           .select(*group_cols, "q", "value"))
-    # Groups with no non-null value still get their rows, with a null value.
-    all_groups = vals.select(*group_cols).distinct().select("*", qs)
-    return all_groups.join(res, [*group_cols, "q"], "left")
+    return narrowed_quantiles(long_df, group_cols, probs, value_col)
+
+
+# One over the rank error of the sketches, as a share of the group.
+SKETCH_ACCURACY = 10_000
+
+
+def narrowed_quantiles(long_df: DataFrame, group_cols: list[str], probs: list[float],
+                       value_col: str = "value") -> DataFrame:
+    """Exact interpolated quantiles of large groups, ranking only the values near each quantile.
+
+    The values are read twice: once for the sketch, once to count those below each
+    band and, by value, those in it. Equal values are counted together before they
+    are shuffled. Groups smaller than the sketch's accuracy are ranked whole.
+    """
+    values = stored(long_df.select(*group_cols, F.col(value_col).cast("double").alias("v")), "quantile-values")
+    margin = 3 / SKETCH_ACCURACY  # the sketch's own error, one rank for interpolation, and as much again
+    edges = [min(max(q + side, 0.0), 1.0) for q in probs for side in (-margin, margin)]
+    groups = values.groupBy(*group_cols).agg(
+        F.count("v").alias("m"), F.percentile_approx("v", F.array(*[F.lit(e) for e in edges]), SKETCH_ACCURACY).alias("edges"))
+
+    def edge(i: int) -> F.Column:  # null where the band is open
+        return F.when((F.col("m") > SKETCH_ACCURACY) & F.lit(0 < edges[i] < 1), F.col("edges")[i])
+
+    bands = groups.select(*group_cols, "m", F.explode(F.array(*[
+        F.struct(F.lit(float(q)).alias("q"), edge(2 * i).alias("low"), edge(2 * i + 1).alias("high")) for i, q in enumerate(probs)])).alias("band"))
+    bands = stored(bands.select(*group_cols, "m", "band.*").withColumn("h", F.col("q") * (F.col("m") - 1)), "quantile-bands")
+
+    near = (values.where("v is not null").join(F.broadcast(bands), group_cols).where("high is null or v <= high")
+            .withColumn("v", F.when(F.col("low").isNull() | (F.col("v") >= F.col("low")), F.col("v")))  # null: below the band
+            .groupBy(*group_cols, "q", "h", "v").agg(F.count(F.lit(1)).alias("n")))
+    so_far = Window.partitionBy(*group_cols, "q").orderBy(F.col("v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("end", F.sum("n").over(so_far)).withColumn("start", F.col("end") - F.col("n"))
+
+    def at(rank: F.Column) -> F.Column:
+        return F.max(F.when((F.col("start") <= rank) & (rank < F.col("end")), F.col("v")))
+
+    found = (ranked.groupBy(*group_cols, "q", "h").agg(at(F.floor("h")).alias("lower"), at(F.ceil("h")).alias("upper"))
+             .select(*group_cols, "q", (F.col("lower") + (F.col("h") - F.floor("h")) * (F.col("upper") - F.col("lower"))).alias("value")))
+    return bands.select(*group_cols, "q").join(found, [*group_cols, "q"], "left")
 
 
 def approx_quantiles(long_df: DataFrame, group_cols: list[str], probs: list[float],

@@ -12,7 +12,7 @@ from cardlens.plans import jobs, segmentation
 from cardlens.sources.tables import transactions
 
 
-def test_sorted_quantiles_equal_percentile(spark, sf001, odd):
+def test_narrowed_quantiles_equal_percentile(spark, sf001, odd):
     for d in (sf001, odd):
         tables = jobs._all_features(spark, d)
         longs = [qt.features_long(df, et) for et, df in tables.items()]
@@ -33,6 +33,22 @@ def test_sorted_quantiles_equal_percentile(spark, sf001, odd):
                 assert math.isclose(v, big[k], rel_tol=1e-12, abs_tol=1e-12), k
 
 
+def test_narrowed_quantiles_of_large_groups(spark):
+    """Groups above the sketch's accuracy: skewed values, half of them tied, two distinct ones, and few or none."""
+    u = (F.pmod(F.xxhash64("id"), F.lit(1_000_003)) + 1) / 1_000_003
+    rows = spark.range(300_000).select(F.explode(F.array(
+        F.struct(F.lit("skewed").alias("g"), (1 / u).alias("value")),
+        F.struct(F.lit("tied").alias("g"), F.when(u < 0.5, 7.0).otherwise(u * 20).alias("value")),
+        F.struct(F.lit("two").alias("g"), F.when(u < 0.6, -1.0).otherwise(1.0).alias("value")),
+        F.struct(F.when(F.col("id") < 3, "few").otherwise("none").alias("g"), F.when(F.col("id") < 3, u).alias("value")))).alias("r")).select("r.*")
+    probs = [0.0, 0.0001, 0.25, 0.5, 0.6, 0.99999, 1.0]
+    want = {(r[0], r[1]): r[2] for r in qt.exact_quantiles(rows, ["g"], probs).collect()}
+    got = {(r[0], r[1]): r[2] for r in qt.exact_quantiles(rows, ["g"], probs, in_memory_limit=0).collect()}
+    assert len(want) == 5 * len(probs) and set(got) == set(want)
+    for key, value in want.items():
+        assert got[key] == value or math.isclose(got[key], value, rel_tol=1e-12), key
+
+
 def test_kmeans_shuffle_reduction_matches(spark, sf001, monkeypatch):
     f = jobs.issuer_features(spark, sf001).persist()
     arr, _ = segmentation.scaled_features(f, "issuer")
