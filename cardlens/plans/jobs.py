@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from cardlens import schemas
 from cardlens.functions import columns as fc
 from cardlens.operators import activity
 from cardlens.operators import augment as aug
+from cardlens.operators import decline_model
 from cardlens.operators import embed as emb
 from cardlens.operators import extract as ex
 from cardlens.operators import features as feat
@@ -175,6 +177,22 @@ def score_transactions_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(out)
 
 
+def learn_decline_risk(spark: SparkSession, tables_dir: str, cutoff: str = "2026-08-15 00:00:00") -> DataFrame:
+    """Decline risk of the transactions from ``cutoff`` on, learned from the earlier ones, beside that of the fixed rules."""
+    columns = list(dict.fromkeys([*feat.INPUT_COLUMNS, *decline_model.INPUT_COLUMNS]))
+    txns = stored(transactions(spark, tables_dir).select(*columns), "decline-input")
+    is_earlier = F.col("transaction_timestamp") < F.lit(cutoff).cast("timestamp_ntz")
+    earlier, later = txns.where(is_earlier), txns.where(~is_earlier)
+    model = decline_model.fit_decline_model(earlier)
+    if model is not None:
+        path = scratch_dir(spark, "decline-model")
+        model.write().save(path)
+        model = PipelineModel.load(path)
+    features = segmentation.feature_tables(earlier, ("customer", "merchant", "issuer"))
+    scored = sc.enrich_transactions(decline_model.predict_declines(later, model), features)
+    return scored.select("network_transaction_id", "learned_probability", sc.decline_probability().alias("rule_probability"))
+
+
 def score_transactions_risk_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Risk scores of every transaction with the fitted segments of its four entities."""
     txns = _feature_input(spark, tables_dir)
