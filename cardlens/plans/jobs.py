@@ -24,6 +24,7 @@ from cardlens.operators import history
 from cardlens.operators import kmeans as km
 from cardlens.operators import lookup as lk
 from cardlens.operators import names
+from cardlens.operators import personas
 from cardlens.operators import quantiles as qt
 from cardlens.operators import scoring as sc
 from cardlens.operators import similarity as sim
@@ -497,6 +498,17 @@ def publish_segment_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [tables[f"{et}_cluster_profiles"] for et in feat.ENTITIES])
 
 
+def refresh_catalog_personas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalog merchant with the persona that its transactions have now, written as a new catalog."""
+    txns = _feature_input(spark, tables_dir)
+    tables = _segment_tables(txns, ("merchant",))
+    names_of = tables["merchant_cluster_profiles"].select(F.col("cluster_id").alias("cluster"), F.col("name").alias("persona"))
+    segments = (segmentation.clusters_of(tables, "merchant").join(F.broadcast(names_of), "cluster")  # one row per cluster
+                .select(F.col("entity_id").alias("merchant_id"), "persona"))
+    catalog = stored(personas.refresh_personas(txns, segments, read_table(spark, tables_dir, "merchant_catalog")), "refreshed-catalog")
+    return catalog.select("catalog_id", "merchant_name", "persona", "source", "donor_catalog_id", "persona_counts")
+
+
 def segment_tables_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row of the published segment tables as they are reloaded: (table, row as JSON)."""
     tables = _segment_tables(_feature_input(spark, tables_dir))
