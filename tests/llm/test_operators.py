@@ -187,6 +187,15 @@ def test_token_counts_match_single_words(documents):
     assert found[0]["n_tokens"] == found[1]["n_tokens"] == 0 and found[7]["n_words"] == 20000 and found[8]["n_tokens"] == found[9]["n_tokens"] > 0
 
 
+def test_words_segmented_together_equal_single_words():
+    random = np.random.default_rng(5)
+    scores = {"".join(random.choice(list("▁abé漢"), n)): -float(random.integers(1, 60)) for n in random.integers(1, 7, 150)}
+    words = ["".join(random.choice(list("abcé漢😀"), n)) for n in random.integers(0, 140, 600)]
+    table = token_counts.PieceTable(scores)
+    assert table.count(words).tolist() == token_counts.count_pieces(words, scores)
+    assert table.count([]).tolist() == [] and token_counts.PieceTable({}).count(["aé"]).tolist() == [6]
+
+
 def test_archives_return_every_payload(spark, tmp_path):
     pages = [(5, "http://a/", "same"), (3, None, "same"), (9, "http://b/\r\nX: y", "same"), (1, "u", None), (2, "u", ""),
              (4, "u", "WARC/1.1\r\n\r\n\r\n\r\nContent-Length: 3 é")]
