@@ -51,6 +51,13 @@ def test_json_export_parses_back(spark, odd):
             row["transaction_timestamp"].strftime("%Y-%m-%dT%H:%M:%S"))
 
 
+def test_json_export_returns_the_files_lines(spark, sf001):
+    out = jobs.json_export(spark, sf001)
+    assert out.inputFiles() and all(f.endswith(".json.gz") for f in out.inputFiles())
+    want = files.json_lines(transactions(spark, sf001), "network_transaction_id")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, want.collect()))
+
+
 def test_vector_text_roundtrip_exact(spark, sf001, odd):
     for d in (sf001, odd):
         cat = read_table(spark, d, "merchant_catalog")
