@@ -1,6 +1,7 @@
 """Cosine search against NumPy brute force, on both execution paths."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,3 +100,23 @@ def test_nearest_in_groups_is_the_exact_nearest_of_the_group(spark, sf001):
         best = scores[k][persona == r["persona"]].max()
         found = at[got[r["catalog_id"]]["cid"]]
         assert persona[found] == r["persona"] and scores[k][found] >= best - 1e-9
+
+
+def test_a_block_returns_only_the_best_of_many_copies():
+    vectors = np.random.default_rng(2).normal(size=(5000, 6))
+    vectors[1000:4000] = vectors[0]
+    ids = np.random.default_rng(3).permutation(5000)
+    column = pa.array(list(vectors))
+    found = sim._block_kernel(3)(pa.table({"qid": ids, "qvec": column}),
+                                 pa.table({"cid": ids, "cvec": column, "grp": [""] * 5000})).to_pandas()
+    assert len(found) == 3 * 5000
+    copies = np.sort(ids[[0, *range(1000, 4000)]])
+    matched = found.groupby("qid")["cid"].agg(sorted)
+    assert all(matched[q] == copies[:3].tolist() for q in copies)
+    assert all(q in matched[q] for q in set(ids) - set(copies))
+
+
+def test_blocks_copy_large_catalogs_few_times():
+    assert sim._grid(262_000, 262_000, 21_845, 12) == (12, 12)
+    assert sim._grid(1_000, 1_000_000, 32_768, 12) == (1, 31)
+    assert sim._grid(3_000, 500, 32_768, 12) == (3, 1)
