@@ -6,7 +6,8 @@ algebraic (count, sum, avg, stddev, count_if), so Spark combines partial results
 before the shuffle; a merchant that carries a third of the feed therefore
 ships one partial row per task, not its raw rows. Distinct counts are planned
 by Spark as a two-level aggregation on (entity, value), which also spreads a
-hot entity over many tasks.
+hot entity over many tasks. They are an aggregation of their own: beside other
+aggregates, every (entity, value) pair in a task's memory would carry all their sums.
 
 Nothing is filtered first: declines and refunds count as volume. Rows with a
 null entity id are dropped. Ratios over zero or null are null.
@@ -86,11 +87,18 @@ INPUT_COLUMNS = [
     "auth_3ds_result", "available_credit", "spending_limit_daily", "account_age_days",
 ]
 
-#: What the feature tables that aggregate the transactions twice read.
-TWO_PASS_COLUMNS = {
+#: What each feature table reads; all aggregate the transactions more than once.
+TABLE_COLUMNS = {
+    "customer": ["customer_id", "merchant_id", "merchant_category_code", "transaction_amount",
+                 "transaction_timestamp", "entry_mode", "cross_border_indicator", "fraud_score", "velocity_24h",
+                 "authorization_decision", "available_credit", "spending_limit_daily", "chargeback"],
     "merchant": ["network_transaction_id", "merchant_id", "customer_id", "merchant_category_code",
                  "merchant_name", "transaction_amount", "transaction_type", "entry_mode", "fraud_score",
                  "authorization_decision", "cross_border_indicator", "chargeback"],
+    "issuer": ["issuer_id", "customer_id", "card_number", "transaction_amount", "available_credit",
+               "spending_limit_daily", "account_age_days", "fraud_score", "cardholder_risk_score",
+               "authorization_decision", "response_code", "chargeback", "cross_border_indicator", "entry_mode",
+               "transaction_type", "auth_3ds_result", "velocity_24h"],
     "acquirer": ["acquirer_id", "merchant_id", "customer_id", "merchant_category_code",
                  "merchant_country", "transaction_amount", "transaction_type", "entry_mode", "fraud_score",
                  "authorization_decision", "cross_border_indicator", "chargeback", "network", "network_fee",
@@ -102,6 +110,11 @@ def _keyed(txns: DataFrame, key: str) -> DataFrame:
     return txns.filter(F.col(key).isNotNull())
 
 
+def _distinct_counts(keyed: DataFrame, key: str, **values: str) -> DataFrame:
+    """One row per ``key`` with the number of distinct values of each named column."""
+    return keyed.groupBy(key).agg(*[F.count_distinct(column).alias(name) for name, column in values.items()])
+
+
 def _peak_hour() -> Column:
     """Busiest hour of the day, the earliest on ties: 24 counters in the main
     aggregation, which combine map-side however hot the key is."""
@@ -119,8 +132,6 @@ def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         F.stddev_samp(AMT).alias("transaction_amount_std"),
         F.sum(AMT).alias("total_spend"),
         F.count(F.lit(1)).alias("transaction_count"),
-        F.count_distinct("merchant_id").alias("unique_merchants"),
-        F.count_distinct("merchant_category_code").alias("unique_mcc_count"),
         share(_online()).alias("online_transaction_ratio"),
         F.avg("cross_border_indicator").alias("international_ratio"),
         F.avg(is_weekend("transaction_timestamp")).alias("weekend_ratio"),
@@ -132,7 +143,8 @@ def customer_features(txns: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         F.sum("chargeback").cast("long").alias("chargeback_count"),
         _peak_hour().alias("peak_hour"),
     )
-    out = (agg
+    distinct = _distinct_counts(keyed, "customer_id", unique_merchants="merchant_id", unique_mcc_count="merchant_category_code")
+    out = (agg.join(distinct, "customer_id")
            .withColumn("transaction_frequency", F.col("transaction_count") / float(window_days))
            .withColumn("merchant_diversity", ratio("unique_merchants", "transaction_count"))
            .withColumn("spend_per_merchant", ratio("total_spend", "unique_merchants"))
@@ -164,7 +176,6 @@ def merchant_features(txns: DataFrame) -> DataFrame:
         F.avg(AMT).alias("avg_ticket_size"),
         F.sum(AMT).alias("total_volume"),
         F.count(F.lit(1)).alias("transaction_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
         F.avg("fraud_score").alias("avg_fraud_score"),
         share(_declined()).alias("decline_rate"),
         share(F.col("transaction_type") == "refund").alias("refund_rate"),
@@ -172,7 +183,8 @@ def merchant_features(txns: DataFrame) -> DataFrame:
         F.sum("chargeback").cast("long").alias("chargeback_count"),
         share(_online()).alias("online_ratio"),
     )
-    out = (agg.join(descriptors, "merchant_id", "left")
+    out = (agg.join(_distinct_counts(keyed, "merchant_id", unique_customers="customer_id"), "merchant_id")
+           .join(descriptors, "merchant_id", "left")
            .withColumn("transactions_per_customer",
                        ratio("transaction_count", "unique_customers"))
            .withColumn("repeat_customer_score",
@@ -184,9 +196,8 @@ def merchant_features(txns: DataFrame) -> DataFrame:
 
 def issuer_features(txns: DataFrame) -> DataFrame:
     """Twenty-three portfolio features per card issuer."""
-    agg = _keyed(txns, "issuer_id").groupBy("issuer_id").agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("card_number").alias("active_cards"),
+    keyed = _keyed(txns, "issuer_id")
+    agg = keyed.groupBy("issuer_id").agg(
         F.sum(AMT).alias("total_transaction_volume"),
         F.avg(AMT).alias("avg_transaction_amount"),
         F.count(F.lit(1)).alias("transaction_count"),
@@ -205,7 +216,8 @@ def issuer_features(txns: DataFrame) -> DataFrame:
                                 F.count("auth_3ds_result")), F.lit(0.0)).alias("3ds_success_rate"),
         F.avg("velocity_24h").alias("avg_velocity_24h"),
     )
-    out = (agg
+    distinct = _distinct_counts(keyed, "issuer_id", active_customers="customer_id", active_cards="card_number")
+    out = (agg.join(distinct, "issuer_id")
            .withColumn("transactions_per_customer",
                        ratio("transaction_count", "active_customers"))
            .withColumn("volume_per_customer", ratio("total_transaction_volume", "active_customers"))
@@ -233,14 +245,10 @@ def acquirer_features(txns: DataFrame) -> DataFrame:
     """Twenty-one portfolio features plus the primary network per acquirer."""
     keyed = _keyed(txns, "acquirer_id")
     agg = keyed.groupBy("acquirer_id").agg(
-        F.count_distinct("merchant_id").alias("merchant_portfolio_size"),
-        F.count_distinct("merchant_category_code").alias("mcc_diversity"),
         F.sum(AMT).alias("total_processing_volume"),
         F.avg(AMT).alias("avg_transaction_amount"),
         F.count(F.lit(1)).alias("transaction_count"),
         F.sum("network_fee").alias("total_network_fees"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        F.count_distinct("merchant_country").alias("country_diversity"),
         F.avg("fraud_score").alias("avg_fraud_score"),
         share(_declined()).alias("decline_rate"),
         F.sum("chargeback").cast("long").alias("chargeback_count"),
@@ -249,7 +257,9 @@ def acquirer_features(txns: DataFrame) -> DataFrame:
         share(F.col("transaction_type") == "refund").alias("refund_rate"),
         F.avg("interchange_rate").alias("avg_interchange_rate"),
     )
-    out = (agg.join(primary_values(keyed, "acquirer_id", "network"), "acquirer_id", "left")
+    distinct = _distinct_counts(keyed, "acquirer_id", merchant_portfolio_size="merchant_id", mcc_diversity="merchant_category_code",
+                                unique_customers="customer_id", country_diversity="merchant_country")
+    out = (agg.join(distinct, "acquirer_id").join(primary_values(keyed, "acquirer_id", "network"), "acquirer_id", "left")
            .withColumn("transactions_per_merchant",
                        ratio("transaction_count", "merchant_portfolio_size"))
            .withColumn("volume_per_merchant",

@@ -114,3 +114,13 @@ def test_persona_map_strategies(spark):
     rnd1 = dict(tuple(r) for r in lab.persona_map(counts, "random", seed=3).collect())
     rnd2 = dict(tuple(r) for r in lab.persona_map(counts.repartition(3), "random", seed=3).collect())
     assert rnd1 == rnd2 and set(rnd1) == set(dom)
+
+
+@pytest.mark.parametrize("entity_type", list(feat.ENTITIES))
+def test_distinct_counts_carry_no_other_aggregates(spark, entity_type):
+    """Rows grouped by (entity, value) for a distinct count must not hold the sums of the other features too."""
+    out = feat.entity_features(_tx(spark, [base(1)]), entity_type)
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    by_value = [line for line in plan.splitlines() if "count(distinct" in line or "Expand" in line]
+    assert by_value
+    assert not any("transaction_amount" in line for line in by_value)
