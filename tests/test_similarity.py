@@ -117,6 +117,15 @@ def test_a_block_returns_only_the_best_of_many_copies():
 
 
 def test_blocks_copy_large_catalogs_few_times():
-    assert sim._grid(262_000, 262_000, 21_845, 12) == (12, 12)
-    assert sim._grid(1_000, 1_000_000, 32_768, 12) == (1, 31)
+    assert sim._grid(262_000, 262_000, 21_845, 12) == (12, 1)
+    assert sim._grid(1_000, 1_000_000, 32_768, 12) == (1, 12)
     assert sim._grid(3_000, 500, 32_768, 12) == (3, 1)
+
+
+def test_blocked_search_probes_only_the_cells_of_a_query(spark, sf001, monkeypatch):
+    cat = read_table(spark, sf001, "merchant_catalog")
+    small = {(r["query_catalog_id"], r["rank"]): r["match_catalog_id"] for r in sim.approx_nearest(cat).collect()}
+    monkeypatch.setattr(sim, "BROADCAST_QUERY_BYTES", 0)
+    monkeypatch.setattr(sim, "BLOCK_BYTES", 1 << 14)
+    blocked = {(r["query_catalog_id"], r["rank"]): r["match_catalog_id"] for r in sim.approx_nearest(cat).collect()}
+    assert blocked == small
