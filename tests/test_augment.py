@@ -77,3 +77,10 @@ def test_dense_index_is_gapless(spark, odd):
     for rows in by.values():
         rows.sort()
         assert [i for _, i in rows] == list(range(len(rows)))
+
+
+def test_augmentation_keeps_no_vectors_in_the_executors(spark, sf001):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    out = lookalike.augment_table(transactions(spark, sf001).limit(400), n_synthetic=50)
+    assert out.filter("type = 'synthetic'").count() == 50
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= before
