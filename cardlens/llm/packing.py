@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -82,13 +83,14 @@ class WordEncoder:
         self.bounds, self.pool = np.array([0, 1]), np.array([self.end_id], np.uint32)  # entry 0: the end of a document
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Encode new words, given with their sorted hashes, which are merged into the known ones."""
         found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        at = np.concatenate([self.at, len(self.bounds) - 1 + np.arange(len(found))])
+        entries = len(self.bounds) - 1 + np.arange(len(found))
         self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.pool = np.concatenate([self.pool, np.array([i for ids in found for i in ids], np.uint32)])
-        order = np.argsort(hashes := np.concatenate([self.hashes, hashes]))
-        self.hashes, self.at = hashes[order], at[order]
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, sizes.sum())])
+        places = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.at = np.insert(self.hashes, places, hashes), np.insert(self.at, places, entries)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, each text closed by the end id, and the number of ids of each text."""

@@ -262,3 +262,13 @@ def test_default_search_finds_nine_in_ten(spark, sf001):
     search = lambda **options: {(r["query_id"], r["vec_id"]) for r in vector_search.nearest_vectors(table, F.col("vec_id") % 20 == 0, **options).collect()}
     exact = search(visited=1.0)
     assert len(exact & search()) >= 0.9 * len(exact) > 0
+
+
+def test_words_learned_in_steps_have_the_ids_of_words_learned_together():
+    with open(os.path.join(TOKENIZERS, "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    texts = [" ".join(f"w{k * 37 % 101} x{k}" for k in range(n, n + 40)) for n in range(0, 200, 20)]
+    steps, together = packing.WordEncoder(tokenizer, 1), packing.WordEncoder(tokenizer, 1)
+    found = [steps.encode(Texts(pa.array([text])))[0] for text in texts]
+    assert np.array_equal(np.concatenate(found), together.encode(Texts(pa.array(texts)))[0])
+    assert (np.diff(steps.hashes.astype(object)) > 0).all()
