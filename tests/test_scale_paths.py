@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardlens.operators import kmeans as km
 from cardlens.operators import quantiles as qt
 from cardlens.plans import jobs, segmentation
-from cardlens.sources.tables import transactions
+from cardlens.sources.tables import earliest_per_id, transactions
 
 
 def test_narrowed_quantiles_equal_percentile(spark, sf001, odd):
@@ -73,3 +73,13 @@ def test_segmentation_run_keeps_every_transaction(spark, sf001):
         key = {"customer": "customer_id", "merchant": "merchant_id", "issuer": "issuer_id",
                "acquirer": "acquirer_id"}[et]
         assert labelled.filter(F.col(key).isNotNull() & F.col(f"{et}_cluster").isNull()).count() == 0
+
+
+def test_resent_messages_are_sorted_only_after_the_shuffle(spark):
+    """A sort before it would hold a task's whole part of a file."""
+    rows = spark.createDataFrame([("a", 2, 20), ("a", 1, 10), ("b", None, 30), ("b", 5, 50), (None, 1, 60)],
+                                 "network_transaction_id string, received_at int, amount int")
+    first = earliest_per_id(rows)
+    before_shuffle = first._jdf.queryExecution().executedPlan().toString().split("Exchange", 1)[1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+    assert {r["amount"] for r in first.collect()} == {10, 50, 60} and first.count() == 3
