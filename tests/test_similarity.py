@@ -129,3 +129,18 @@ def test_blocked_search_probes_only_the_cells_of_a_query(spark, sf001, monkeypat
     monkeypatch.setattr(sim, "BLOCK_BYTES", 1 << 14)
     blocked = {(r["query_catalog_id"], r["rank"]): r["match_catalog_id"] for r in sim.approx_nearest(cat).collect()}
     assert blocked == small
+
+
+def test_sparse_vectors_make_few_and_small_copies(spark, monkeypatch):
+    """Zeros don't travel, and ten times as many sparse queries as dense ones fit in a block; the nearest rows stay exact."""
+    rng = np.random.default_rng(5)
+    vectors = np.where(rng.random((300, 256)) < 0.05, rng.integers(1, 4, (300, 256)), 0).astype(float)
+    vectors[:, 0] = 1.0
+    rows = spark.createDataFrame([(i, v.tolist(), str(i % 3)) for i, v in enumerate(vectors)], "qid long, qvec array<double>, cell string")
+    packed = sim._without_zeros(rows, "qvec")
+    assert packed.agg(F.sum(F.size("qvec"))).first()[0] == np.count_nonzero(vectors)
+    assert np.array_equal(sim._vectors(packed.orderBy("qid").toArrow(), "qvec"), vectors)
+    assert sim._block_rows(rows) > 10 * (sim.BLOCK_BYTES // (256 * 8))
+    monkeypatch.setattr(sim, "BROADCAST_QUERY_BYTES", 0)
+    found = sim.nearest_in_groups(rows, rows.toDF("cid", "cvec", "grp"), centre=vectors.mean(axis=0), scale=vectors.std(axis=0)).collect()
+    assert len(found) == 300 and all(r["cid"] % 3 == r["qid"] % 3 and abs(r["score"] - 1) < 1e-12 for r in found)
